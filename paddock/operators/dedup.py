@@ -18,17 +18,19 @@ def reduce_laps(laps: DataFrame, race: str = "raceId", driver: str = "driverId",
     """One row per (race, driver, lap).
 
     Where the rows of a key differ, milliseconds is the smallest non-NULL
-    value and position and time come from a row carrying it (the smallest
-    such (position, time) when several do, so the choice is deterministic);
-    when every milliseconds is NULL the key keeps the smallest
-    (position, time).  Arrival order never matters.  This is one hash
+    value and position and time come from a row carrying it; among such
+    rows the most complete wins (non-NULL position, then non-NULL time, then
+    the smallest of each), so the choice is deterministic.  When every
+    milliseconds is NULL the same preference picks the row.  Arrival order never matters.  This is one hash
     aggregation with a struct minimum, so it combines map-side and never
     sorts a whole race.
     """
     best = F.min(F.struct(
         F.col("milliseconds").isNull().alias("_no_ms"),
         F.col("milliseconds").alias("milliseconds"),
+        F.col("position").isNull().alias("_no_position"),
         F.col("position").alias("position"),
+        F.col("time").isNull().alias("_no_time"),
         F.col("time").alias("time"),
     )).alias("_best")
     return (laps.groupBy(race, driver, lap).agg(best)
