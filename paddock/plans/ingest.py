@@ -148,10 +148,14 @@ def run_ingest(spark: SparkSession, raw_root: str, feed: str, processed_root: st
                mode: str | None = None) -> str:
     """Read ``feed`` below ``raw_root``, shape it and write its processed table.
 
-    Returns the path written.  ``mode`` overrides the ingest's write mode
+    A Parquet feed whose footer lacks a declared column or carries another
+    type stops the ingest before anything is written.  Returns the path
+    written.  ``mode`` overrides the ingest's write mode
     (pass ``"overwrite"`` to rerun the create-only qualifying ingest).
     """
     job = BY_FEED[feed]
+    if layout == "parquet":
+        feeds.require_declared_columns(spark, raw_root, feed)
     raw = feeds.read_feed(spark, raw_root, feed, layout)
     path = f"{processed_root.rstrip('/')}/{job.table}"
     files.write_parquet(job.shape(raw, at), path, mode=mode or job.mode,

@@ -129,19 +129,6 @@ def _delivered_schema(spark: SparkSession, raw: RawFeeds, feed: str) -> StructTy
     return files.read_parquet(spark, feeds.feed_path(raw.root, feed, raw.layout)).schema
 
 
-def schema_report(declared: StructType, found: StructType, feed: str) -> list[tuple]:
-    """(feed, column, declared_type, found_type, status) for the union of columns."""
-    want = {f.name: f.dataType.simpleString() for f in declared.fields}
-    have = {f.name: f.dataType.simpleString() for f in found.fields}
-    out = []
-    for name in [*want, *[n for n in have if n not in want]]:
-        d, h = want.get(name), have.get(name)
-        status = ("missing" if h is None else "undeclared" if d is None
-                  else "ok" if d == h else "type_mismatch")
-        out.append((feed, name, d, h, status))
-    return out
-
-
 REPORT_SCHEMA = "feed STRING, column STRING, declared_type STRING, found_type STRING, status STRING"
 
 
@@ -155,19 +142,10 @@ def feed_schema_check(spark: SparkSession, raw_root: str) -> DataFrame:
     rows = []
     for feed in feeds.FEED_NAMES:
         found = _delivered_schema(spark, raw, feed) or feeds.declared_schema(feed)
-        rows.extend(schema_report(feeds.declared_schema(feed), found, feed))
+        rows.extend(feeds.schema_report(feeds.declared_schema(feed), found, feed))
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def require_declared_columns(spark: SparkSession, raw_root: str, feed: str) -> None:
-    """Stop an ingest whose Parquet feed lacks a declared column or has another type."""
-    found = files.read_parquet(spark, feeds.feed_path(raw_root, feed, "parquet")).schema
-    bad = [r for r in schema_report(feeds.declared_schema(feed), found, feed)
-           if r[4] in ("missing", "type_mismatch")]
-    if bad:
-        raise ValueError(f"feed {feed} does not match its declared schema: {bad}")
-
-
 # DuckDB statements over the raw feeds that state the same results.
 DISTINCT_RESULTS_SQL = "SELECT DISTINCT * FROM results"
 

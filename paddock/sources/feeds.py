@@ -160,3 +160,25 @@ class RawFeeds:
     @cached_property
     def lap_times(self) -> DataFrame:
         return self.read("lap_times")
+
+
+def schema_report(declared: StructType, found: StructType, feed: str) -> list[tuple]:
+    """(feed, column, declared_type, found_type, status) for the union of columns."""
+    want = {f.name: f.dataType.simpleString() for f in declared.fields}
+    have = {f.name: f.dataType.simpleString() for f in found.fields}
+    out = []
+    for name in [*want, *[n for n in have if n not in want]]:
+        d, h = want.get(name), have.get(name)
+        status = ("missing" if h is None else "undeclared" if d is None
+                  else "ok" if d == h else "type_mismatch")
+        out.append((feed, name, d, h, status))
+    return out
+
+
+def require_declared_columns(spark: SparkSession, raw_root: str, feed: str) -> None:
+    """Stop an ingest whose Parquet feed lacks a declared column or has another type."""
+    found = files.read_parquet(spark, feed_path(raw_root, feed, "parquet")).schema
+    bad = [r for r in schema_report(declared_schema(feed), found, feed)
+           if r[4] in ("missing", "type_mismatch")]
+    if bad:
+        raise ValueError(f"feed {feed} does not match its declared schema: {bad}")

@@ -22,9 +22,9 @@ def test_drifted_feed_stops_the_ingest(spark, tmp_path):
                           "circuitId BIGINT, circuitRef STRING, name STRING, location STRING, "
                           "country STRING, lat DOUBLE, lng DOUBLE, alt STRING") \
         .write.parquet(f"{root}/circuits.parquet")
-    rows = quality.schema_report(feeds.declared_schema("circuits"),
+    rows = feeds.schema_report(feeds.declared_schema("circuits"),
                                  spark.read.parquet(f"{root}/circuits.parquet").schema, "circuits")
     status = {r[1]: r[4] for r in rows}
     assert status["alt"] == "type_mismatch" and status["url"] == "missing"
     with pytest.raises(ValueError):
-        quality.require_declared_columns(spark, root, "circuits")
+        feeds.require_declared_columns(spark, root, "circuits")
