@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paddock.session import checkpoint_root
 from paddock.sources import files
 
 
@@ -17,6 +18,7 @@ def merge_by_key(spark: SparkSession, target_path: str, batch: DataFrame, key: s
     reads the files it replaces.  Rerunning the same batch changes nothing.
     Returns the merged table read back.
     """
+    checkpoint_root(spark)
     target = files.read_parquet(spark, target_path)
     kept = target.join(batch.select(key).distinct(), key, "left_anti")
     merged = kept.unionByName(batch.select(*target.columns)).checkpoint(eager=True)
