@@ -2,17 +2,15 @@
 
 Order: every ingest finishes before the wide results table is built from the
 processed tables, and the wide table is written before the standings read
-it.  Each table's completion is recorded in an append-only manifest below
-the target (``_manifest``); a resumed run skips tables whose last manifest
-event is ``done`` and rebuilds everything else, plus every table downstream
-of something it rebuilt, so no partial or stale table survives a restart.
+it.  A table is complete when its commit marker exists (see
+``is_complete``); a resumed run skips complete tables and rewrites the
+others, plus every table downstream of something it rewrote, so no partial
+or stale table survives a restart.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,29 +24,21 @@ from paddock.sources import files
 
 PRESENTATION = ("final_results", "driver_standings", "constructor_standings")
 ALL_TABLES = tuple(job.table for job in INGESTS) + PRESENTATION
-MANIFEST_SCHEMA = "table_name STRING, event STRING, run_id STRING, seq BIGINT"
 
 
-class Manifest:
-    """Append-only log of table events below a target root."""
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` was fully written.
 
-    def __init__(self, spark: SparkSession, target_root: str):
-        self.spark = spark
-        self.path = f"{target_root.rstrip('/')}/_manifest"
-        self.run_id = uuid.uuid4().hex
-
-    def record(self, table: str, event: str) -> None:
-        row = [(table, event, self.run_id, time.time_ns())]
-        self.spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
-
-    def completed(self) -> set[str]:
-        """Tables whose latest event is ``done``."""
-        try:
-            log = files.read_parquet(self.spark, self.path, MANIFEST_SCHEMA)
-            latest = log.groupBy("table_name").agg(F.max_by("event", "seq").alias("event"))
-            return {r.table_name for r in latest.where(F.col("event") == "done").collect()}
-        except AnalysisException:
-            return set()
+    Spark's file commit writes the ``_SUCCESS`` marker only when the whole
+    write job has committed, and an overwrite removes the old table (marker
+    included) before writing; so a table stopped mid-write has no marker.
+    Looking for it lists one folder and runs no job.
+    """
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
 
 
 def table_path(target_root: str, table: str) -> str:
@@ -73,14 +63,12 @@ def run_into(spark: SparkSession, raw_root: str, target_root: str, layout: str =
     row_count) read back from every written table.
     """
     at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    manifest = Manifest(spark, target_root)
-    done = manifest.completed() if resume else set()
+    done = ({t for t in ALL_TABLES if is_complete(spark, table_path(target_root, t))}
+            if resume else set())
     rebuilt: set[str] = set()
 
     def build(table: str, write) -> None:
-        manifest.record(table, "start")
         write()
-        manifest.record(table, "done")
         rebuilt.add(table)
 
     processed_root = f"{target_root.rstrip('/')}/processed"
