@@ -35,3 +35,16 @@ def reduce_laps(laps: DataFrame, race: str = "raceId", driver: str = "driverId",
     )).alias("_best")
     return (laps.groupBy(race, driver, lap).agg(best)
                 .select(race, driver, lap, "_best.position", "_best.time", "_best.milliseconds"))
+
+
+def best_lap_times(laps: DataFrame, race: str = "raceId", driver: str = "driverId",
+                   lap: str = "lap") -> DataFrame:
+    """(race, driver, lap, milliseconds) with each lap's smallest recorded time;
+    laps without any time drop out.
+
+    Equal to ``reduce_laps`` followed by dropping NULL times, for jobs that
+    need only the time.  A minimum over an integer is a hash aggregation
+    with map-side combining, where the row-choosing reduction has to sort.
+    """
+    return (laps.where(F.col("milliseconds").isNotNull())
+            .groupBy(race, driver, lap).agg(F.min("milliseconds").alias("milliseconds")))

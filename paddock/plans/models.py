@@ -18,7 +18,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.dedup import reduce_laps
+from paddock.operators.dedup import best_lap_times
 from paddock.plans.careers import known_results
 from paddock.sources.feeds import RawFeeds
 
@@ -111,8 +111,7 @@ def lap_time_model(spark: SparkSession, raw_root: str, every: int = 10) -> DataF
     neighbouring known laps and their median in the race, all computed on
     training laps only; a linear model is fitted on the training laps.
     """
-    laps = (reduce_laps(RawFeeds(spark, raw_root).lap_times)
-            .where(F.col("milliseconds").isNotNull())
+    laps = (best_lap_times(RawFeeds(spark, raw_root).lap_times)
             .select("raceId", "driverId", "lap", F.col("milliseconds").cast("double").alias("ms")))
     held_out = F.col("lap") % every == 0
     train = laps.where(~held_out)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.dedup import distinct_rows, reduce_laps
+from paddock.operators.dedup import best_lap_times, distinct_rows
 from paddock.operators.ranking import rank_by_value
 from paddock.sources.feeds import RawFeeds
 
@@ -43,7 +43,7 @@ def race_stints(spark: SparkSession, raw_root: str) -> DataFrame:
     running sum over it; no lap is paired with every pit stop.
     """
     raw = RawFeeds(spark, raw_root)
-    laps = (reduce_laps(raw.lap_times).where(F.col("milliseconds").isNotNull())
+    laps = (best_lap_times(raw.lap_times)
             .select("raceId", "driverId", "lap", "milliseconds", F.lit(0).alias("is_pit")))
     pits = (raw.pit_stops.select("raceId", "driverId", "lap").distinct()
             .select("raceId", "driverId", "lap", F.lit(None).cast("int").alias("milliseconds"),
