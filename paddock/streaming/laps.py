@@ -96,27 +96,35 @@ ROLLING_SCHEMA = "race_id BIGINT, driver_id BIGINT, lap INT, rolling_ms DOUBLE,
 ROLLING_STATE = "laps ARRAY<INT>, ms ARRAY<INT>"
 
 
-def _rolling(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
-             width: int = 5) -> Iterator[pd.DataFrame]:
-    """Per (race, driver): keep each lap's fastest time, and re-emit the rolling
-    mean of every lap whose window holds a lap that changed."""
-    known: dict[int, int] = {}
-    if state.exists:
-        laps, ms = state.get
-        known = dict(zip(laps, ms))
-    changed = set()
-    for pdf in batches:
-        for lap, ms in zip(pdf["lap"].tolist(), pdf["milliseconds"].tolist()):
-            if lap not in known or ms < known[lap]:
-                known[lap] = ms
-                changed.add(lap)
-    state.update((sorted(known), [known[k] for k in sorted(known)]))
-    touched = sorted({lap + k for lap in changed for k in range(width)} & known.keys())
-    rows = []
-    for lap in touched:
-        window = [known[k] for k in range(lap - width + 1, lap + 1) if k in known]
-        rows.append((key[0], key[1], lap, sum(window) / len(window), len(window)))
-    yield pd.DataFrame(rows, columns=["race_id", "driver_id", "lap", "rolling_ms", "window_laps"])
+def rolling_updater(width: int = 5):
+    """The per-(race, driver) state function of the rolling-pace stream.
+
+    It keeps each lap's fastest time in the group state and re-emits the
+    rolling mean of every lap whose window holds a lap that changed.  It is
+    built as a closure so it is shipped to executors by value and needs no
+    installed package there.
+    """
+    def update(key: tuple, batches: Iterator[pd.DataFrame],
+               state: GroupState) -> Iterator[pd.DataFrame]:
+        known: dict[int, int] = {}
+        if state.exists:
+            laps, ms = state.get
+            known = dict(zip(laps, ms))
+        changed = set()
+        for pdf in batches:
+            for lap, ms in zip(pdf["lap"].tolist(), pdf["milliseconds"].tolist()):
+                if lap not in known or ms < known[lap]:
+                    known[lap] = ms
+                    changed.add(lap)
+        state.update((sorted(known), [known[k] for k in sorted(known)]))
+        touched = sorted({lap + k for lap in changed for k in range(width)} & known.keys())
+        rows = []
+        for lap in touched:
+            window = [known[k] for k in range(lap - width + 1, lap + 1) if k in known]
+            rows.append((key[0], key[1], lap, sum(window) / len(window), len(window)))
+        yield pd.DataFrame(rows, columns=["race_id", "driver_id", "lap", "rolling_ms",
+                                          "window_laps"])
+    return update
 
 
 def _upsert_rolling(table: str):
@@ -148,7 +156,7 @@ def start_rolling_pace(spark: SparkSession, source: str, table: str, checkpoint:
             .where(F.col("milliseconds").isNotNull())
             .select("raceId", "driverId", "lap", "milliseconds"))
     pace = laps.groupBy("raceId", "driverId").applyInPandasWithState(
-        _rolling, ROLLING_SCHEMA, ROLLING_STATE, "update", GroupStateTimeout.NoTimeout)
+        rolling_updater(), ROLLING_SCHEMA, ROLLING_STATE, "update", GroupStateTimeout.NoTimeout)
     return (pace.writeStream.outputMode("update").foreachBatch(_upsert_rolling(table))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
