@@ -24,11 +24,14 @@ def session_times(raw: RawFeeds) -> DataFrame:
 def best_times(raw: RawFeeds) -> DataFrame:
     """Per (race, driver): best valid time, the session it came from (the later on
     a tie) and how many sessions produced a valid time."""
-    best = F.min(F.struct(F.col("ms"), (-F.col("session_no")).alias("neg_session")))
+    # Time and session packed into one non-negative BIGINT (ms * 4 + 3 - session),
+    # so the minimum is a hash aggregation and a tie goes to the later session.
+    packed = F.col("ms").cast("bigint") * 4 + (3 - F.col("session_no"))
     return (session_times(raw).groupBy("raceId", "driverId")
-            .agg(best.alias("b"), F.countDistinct("session_no").cast("int").alias("sessions"))
-            .select("raceId", "driverId", F.col("b.ms").alias("best_ms"),
-                    F.concat(F.lit("q"), (-F.col("b.neg_session")).cast("string")).alias("session"),
+            .agg(F.min(packed).alias("b"),
+                 F.countDistinct("session_no").cast("int").alias("sessions"))
+            .select("raceId", "driverId", (F.col("b") / 4).cast("int").alias("best_ms"),
+                    F.concat(F.lit("q"), (3 - F.col("b") % 4).cast("string")).alias("session"),
                     "sessions"))
 
 
