@@ -90,3 +90,28 @@ def test_nearest_neighbours_near_poles_and_date_line(spark):
         want = min((dist(p, q), q[0]) for q in pts if q[0] != p[0])
         assert got[p[0]][0] == want[1]
         assert got[p[0]][1] == pytest.approx(want[0], abs=1e-6)
+
+
+def test_points_pivot_matches_direct_sums(spark, data_dir):
+    from paddock.plans import standings
+
+    raw_root = f"{data_dir}/odd"
+    pivot = standings.season_points_pivot(spark, raw_root)
+    results = spark.read.parquet(f"{raw_root}/results.parquet").distinct()
+    races = spark.read.parquet(f"{raw_root}/races.parquet")
+    want = {}
+    for r in (results.join(races.select("raceId", "year", "round"), "raceId")
+              .select("year", "driverId", "round", "points").collect()):
+        if r.round is None or not r.round.isdigit():
+            continue
+        key = (r.year, r.driverId, int(r.round))
+        if r.points is not None:
+            want[key] = want.get(key, 0.0) + r.points
+        else:
+            want.setdefault(key, None)
+    got = {}
+    for row in pivot.collect():
+        for c in pivot.columns[2:]:
+            if row[c] is not None:
+                got[(row.race_year, row.driver_id, int(c.removeprefix("round_")))] = row[c]
+    assert got == {k: pytest.approx(v) for k, v in want.items() if v is not None}
