@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.dedup import best_lap_times, distinct_rows
 from paddock.operators.ranking import rank_by_value
+from paddock.operators.running import running_sum
 from paddock.sources.feeds import RawFeeds
 
 
@@ -40,7 +41,7 @@ def race_stints(spark: SparkSession, raw_root: str) -> DataFrame:
     A lap's stint is 1 + the number of the driver's pit laps strictly before
     it, so a pit lap closes the stint it ends.  Lap rows and pit laps are
     merged into one ordered stream per (race, driver) and the pit count is a
-    running sum over it; no lap is paired with every pit stop.
+    chunked running sum over it; no lap is paired with every pit stop.
     """
     raw = RawFeeds(spark, raw_root)
     laps = (best_lap_times(raw.lap_times)
@@ -48,10 +49,11 @@ def race_stints(spark: SparkSession, raw_root: str) -> DataFrame:
     pits = (raw.pit_stops.select("raceId", "driverId", "lap").distinct()
             .select("raceId", "driverId", "lap", F.lit(None).cast("int").alias("milliseconds"),
                     F.lit(1).alias("is_pit")))
-    order = (Window.partitionBy("raceId", "driverId").orderBy("lap", "is_pit")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    stream = laps.unionByName(pits).withColumn(
-        "stint", (F.coalesce(F.sum("is_pit").over(order), F.lit(0)) + 1).cast("int"))
+    # Pit rows sort after the lap rows of the same lap, so a lap's inclusive
+    # count of pit rows is the number of pit laps strictly before it.
+    stream = running_sum(laps.unionByName(pits).withColumn("_seq", F.col("lap") * 2 + F.col("is_pit")),
+                         ["raceId", "driverId"], "_seq", "is_pit", "_pits_before")
+    stream = stream.withColumn("stint", (F.col("_pits_before") + 1).cast("int"))
     return (stream.where(F.col("is_pit") == 0)
             .groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "stint")
             .agg(F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"),
