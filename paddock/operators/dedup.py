@@ -55,13 +55,12 @@ def reduce_lap_positions(laps: DataFrame, race: str = "raceId", driver: str = "d
     """(race, driver, lap, position, milliseconds) of the row ``reduce_laps``
     would choose, for jobs that do not need the time text.
 
-    Rows are hash-partitioned by (race, driver) once; the per-lap best time
-    is a window minimum and the position the smallest non-NULL one among the
-    rows carrying it, so later windows over a driver's laps reuse the same
-    exchange and no sort-based aggregation is needed.
+    The per-lap best time is a window minimum over the lap's copies and the
+    position the smallest non-NULL one among the rows carrying it, so no
+    sort-based aggregation is needed.
     """
     best = F.min("milliseconds").over(Window.partitionBy(race, driver, lap))
-    return (laps.repartition(race, driver).withColumn("_best", best)
+    return (laps.withColumn("_best", best)
             .where(F.col("milliseconds").eqNullSafe(F.col("_best")))
             .groupBy(race, driver, lap)
             .agg(F.min("position").alias("position"), F.min("_best").alias("milliseconds")))

@@ -8,7 +8,7 @@ import statistics
 import pytest
 
 from paddock.operators.ranking import rank_by_value
-from paddock.operators.running import exact_median, running_sum
+from paddock.operators.running import exact_median, previous_value, running_sum
 
 
 def test_running_sum_across_chunks(spark):
@@ -42,3 +42,15 @@ def test_rank_by_value_matches_competition_rank(spark):
                  key=str)
     assert got == sorted([(1, 5, 2), (1, 3, 4), (1, 5, 2), (1, 9, 1), (2, 1, 1), (2, None, None),
                           (3, 4, 1)], key=str)
+
+
+def test_previous_value_across_chunks_and_gaps(spark):
+    # Made-up laps with gaps that skip whole chunks.
+    rows = [(1, lap, lap * 10) for lap in (1, 2, 3, 9, 10, 30, 31, 32, 33, 64)] + [(2, 5, 7)]
+    df = spark.createDataFrame(rows, "g INT, lap INT, v INT")
+    got = {(r.g, r.lap): r.prev for r in previous_value(df, ["g"], "lap", "v", "prev", chunk=4).collect()}
+    want = {}
+    for g, lap, _ in rows:
+        earlier = [(l2, v) for g2, l2, v in rows if g2 == g and l2 < lap]
+        want[(g, lap)] = max(earlier)[1] if earlier else None
+    assert got == want
