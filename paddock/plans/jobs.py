@@ -11,6 +11,7 @@ or stale table survives a restart.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,46 +54,60 @@ def _read_table(spark: SparkSession, target_root: str, table: str) -> DataFrame:
     return files.read_parquet(spark, path)
 
 
+def _run_together(tasks: dict[str, object], workers: int) -> None:
+    """Run independent write jobs from a thread pool so Spark schedules them
+    side by side; wait for all and raise the first failure."""
+    if workers <= 1 or len(tasks) <= 1:
+        for task in tasks.values():
+            task()
+        return
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = [pool.submit(task) for task in tasks.values()]
+        errors = [f.exception() for f in futures]
+    for error in errors:
+        if error is not None:
+            raise error
+
+
 def run_into(spark: SparkSession, raw_root: str, target_root: str, layout: str = "parquet",
-             resume: bool = False, at: dt.datetime | None = None) -> DataFrame:
+             resume: bool = False, at: dt.datetime | None = None,
+             parallel: int = 4) -> DataFrame:
     """Run the eleven jobs from ``raw_root`` into ``target_root``.
 
     With ``resume`` the run completes an earlier one that stopped part-way;
     otherwise every table is written afresh (and the create-only qualifying
-    ingest fails if its table already exists).  Returns (table_name,
-    row_count) read back from every written table.
+    ingest fails if its table already exists).  Independent jobs -- the
+    eight ingests, then the two standings -- are submitted together from up
+    to ``parallel`` threads, so small tables do not leave the cluster idle;
+    a failure stops the run with its error once the jobs in flight end.
+    Returns (table_name, row_count) read back from every written table.
     """
     at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     done = ({t for t in ALL_TABLES if is_complete(spark, table_path(target_root, t))}
             if resume else set())
     rebuilt: set[str] = set()
 
-    def build(table: str, write) -> None:
-        write()
-        rebuilt.add(table)
-
     processed_root = f"{target_root.rstrip('/')}/processed"
-    for job in INGESTS:
-        if job.table in done:
-            continue
-        build(job.table, lambda job=job: run_ingest(
-            spark, raw_root, job.feed, processed_root, layout, at,
-            mode="overwrite" if resume else None))
+    ingests = {job.table: (lambda job=job: run_ingest(
+        spark, raw_root, job.feed, processed_root, layout, at,
+        mode="overwrite" if resume else None)) for job in INGESTS if job.table not in done}
+    _run_together(ingests, parallel)
+    rebuilt.update(ingests)
 
     inputs = ("results", "races", "circuits", "drivers", "constructor")
     if "final_results" not in done or rebuilt.intersection(inputs):
-        def write_final() -> None:
-            p = {t: _read_table(spark, target_root, t) for t in inputs}
-            wide = wide_results(p["results"], p["races"], p["circuits"], p["drivers"],
-                                p["constructor"]).withColumn("created_date", F.lit(at).cast("timestamp"))
-            files.write_parquet(wide, table_path(target_root, "final_results"))
-        build("final_results", write_final)
-
-    for table, keys in (("driver_standings", DRIVER_KEYS), ("constructor_standings", TEAM_KEYS)):
-        if table not in done or "final_results" in rebuilt:
-            build(table, lambda table=table, keys=keys: files.write_parquet(
-                standings(_read_table(spark, target_root, "final_results"), keys),
-                table_path(target_root, table)))
+        p = {t: _read_table(spark, target_root, t) for t in inputs}
+        wide = wide_results(p["results"], p["races"], p["circuits"], p["drivers"],
+                            p["constructor"]).withColumn("created_date", F.lit(at).cast("timestamp"))
+        files.write_parquet(wide, table_path(target_root, "final_results"))
+        rebuilt.add("final_results")
+
+    ranked = {table: (lambda table=table, keys=keys: files.write_parquet(
+        standings(_read_table(spark, target_root, "final_results"), keys),
+        table_path(target_root, table)))
+        for table, keys in (("driver_standings", DRIVER_KEYS), ("constructor_standings", TEAM_KEYS))
+        if table not in done or "final_results" in rebuilt}
+    _run_together(ranked, parallel)
 
     return table_counts(spark, target_root)
 

@@ -214,3 +214,9 @@ def test_races_reload_drops_missing_seasons(spark, raw_root, tmp_path):
     run_ingest(spark, str(only_2021), "races", target, layout="text")
     assert sorted(p for p in os.listdir(f"{target}/races") if p.startswith("race_year")) == [
         "race_year=2021"]
+
+
+def test_second_full_run_stops_with_the_qualifying_error(spark, raw_root, run):
+    target, _ = run
+    with pytest.raises(AnalysisException):
+        jobs.run_into(spark, raw_root, target, layout="text", at=AT)
