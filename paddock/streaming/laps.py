@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paddock.plans.ingest import read_processed, shape_lap_times
-from paddock.session import checkpoint_root
 from paddock.sources import feeds, files
 from paddock.streaming.common import (feed_stream_path, overwrite_each_batch, read_stream,
                                       run_to_end, work_paths)
@@ -93,54 +87,23 @@ def stream_live_positions(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 ROLLING_SCHEMA = "race_id BIGINT, driver_id BIGINT, lap INT, rolling_ms DOUBLE, window_laps INT"
-ROLLING_STATE = "laps ARRAY<INT>, ms ARRAY<INT>"
 
 
-def rolling_updater(width: int = 5):
-    """The per-(race, driver) state function of the rolling-pace stream.
+def rolling_pace(best: DataFrame, width: int = 5) -> DataFrame:
+    """Mean of each lap's time with the driver's times on the ``width - 1``
+    laps before it (those present), from one row per (race, driver, lap).
 
-    It keeps each lap's fastest time in the group state and re-emits the
-    rolling mean of every lap whose window holds a lap that changed.  It is
-    built as a closure so it is shipped to executors by value and needs no
-    installed package there.
+    Every lap sends its time to the ``width`` windows that contain it and
+    the windows are summed by (race, driver, lap): an aggregation keyed
+    down to the lap, with no window function over a driver's laps.
     """
-    def update(key: tuple, batches: Iterator[pd.DataFrame],
-               state: GroupState) -> Iterator[pd.DataFrame]:
-        known: dict[int, int] = {}
-        if state.exists:
-            laps, ms = state.get
-            known = dict(zip(laps, ms))
-        changed = set()
-        for pdf in batches:
-            for lap, ms in zip(pdf["lap"].tolist(), pdf["milliseconds"].tolist()):
-                if lap not in known or ms < known[lap]:
-                    known[lap] = ms
-                    changed.add(lap)
-        state.update((sorted(known), [known[k] for k in sorted(known)]))
-        touched = sorted({lap + k for lap in changed for k in range(width)} & known.keys())
-        rows = []
-        for lap in touched:
-            window = [known[k] for k in range(lap - width + 1, lap + 1) if k in known]
-            rows.append((key[0], key[1], lap, sum(window) / len(window), len(window)))
-        yield pd.DataFrame(rows, columns=["race_id", "driver_id", "lap", "rolling_ms",
-                                          "window_laps"])
-    return update
-
-
-def _upsert_rolling(table: str):
-    def write(batch: DataFrame, _epoch: int) -> None:
-        spark = batch.sparkSession
-        keys = ["race_id", "driver_id", "lap"]
-        checkpoint_root(spark)
-        try:
-            current = files.read_parquet(spark, table, ROLLING_SCHEMA)
-            current.limit(0).collect()
-        except AnalysisException:
-            files.write_parquet(batch, table)
-            return
-        merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        files.write_parquet(merged.checkpoint(eager=True), table)
-    return write
+    sent = best.select("raceId", "driverId", "milliseconds",
+                       F.explode(F.sequence(F.col("lap"), F.col("lap") + width - 1)).alias("lap"))
+    windows = sent.groupBy("raceId", "driverId", "lap").agg(
+        F.avg("milliseconds").alias("rolling_ms"), F.count(F.lit(1)).cast("int").alias("window_laps"))
+    return (best.select("raceId", "driverId", "lap").join(windows, ["raceId", "driverId", "lap"])
+            .select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap",
+                    "rolling_ms", "window_laps"))
 
 
 def start_rolling_pace(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -148,16 +111,19 @@ def start_rolling_pace(spark: SparkSession, source: str, table: str, checkpoint:
     """Rolling five-lap mean pace per (race, driver, lap), kept current as laps arrive.
 
     Lap rows without a time are ignored; copies of a lap keep the fastest
-    time.  State per (race, driver) is that driver's lap times in the race;
-    each micro-batch re-emits only the laps whose window changed and the sink
-    upserts them by (race, driver, lap).
+    time, held as streaming aggregate state.  Each micro-batch recomputes
+    the rolling means from the complete per-lap state and rewrites the
+    table, so a late lap updates every window that holds it and a replayed
+    batch writes the same table.
     """
     laps = (read_stream(spark, source, feeds.LAP_TIMES, max_files_per_trigger)
-            .where(F.col("milliseconds").isNotNull())
-            .select("raceId", "driverId", "lap", "milliseconds"))
-    pace = laps.groupBy("raceId", "driverId").applyInPandasWithState(
-        rolling_updater(), ROLLING_SCHEMA, ROLLING_STATE, "update", GroupStateTimeout.NoTimeout)
-    return (pace.writeStream.outputMode("update").foreachBatch(_upsert_rolling(table))
+            .where(F.col("milliseconds").isNotNull()))
+    best = laps.groupBy("raceId", "driverId", "lap").agg(F.min("milliseconds").alias("milliseconds"))
+
+    def write(batch: DataFrame, _epoch: int) -> None:
+        files.write_parquet(rolling_pace(batch), table)
+
+    return (best.writeStream.outputMode("complete").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
