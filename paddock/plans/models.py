@@ -39,8 +39,8 @@ def _prior_form(rows: DataFrame, who: str, prefix: str) -> DataFrame:
     return per_race.select(
         who, "raceId",
         F.coalesce(F.count(F.lit(1)).over(before), F.lit(0)).cast("double").alias(f"{prefix}_races"),
-        (F.sum("pos_sum").over(before) / F.sum("pos_n").over(before)).alias(f"{prefix}_avg_pos"),
-        (F.sum("dnf").over(before) / F.sum("n").over(before)).alias(f"{prefix}_dnf_rate"))
+        F.try_divide(F.sum("pos_sum").over(before), F.sum("pos_n").over(before)).alias(f"{prefix}_avg_pos"),
+        F.try_divide(F.sum("dnf").over(before), F.sum("n").over(before)).alias(f"{prefix}_dnf_rate"))
 
 
 def _with_history(raw: RawFeeds) -> DataFrame:

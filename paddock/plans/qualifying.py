@@ -50,7 +50,7 @@ def qualifying_gap_to_pole(spark: SparkSession, raw_root: str) -> DataFrame:
     return (best.join(pole, "raceId")
             .select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
                     "best_ms", gap.alias("gap_ms"),
-                    (100.0 * gap / F.col("pole_ms")).alias("gap_pct")))
+                    F.try_divide(100.0 * gap, F.col("pole_ms")).alias("gap_pct")))
 
 
 def qualifying_vs_race(spark: SparkSession, raw_root: str) -> DataFrame:
