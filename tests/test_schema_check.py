@@ -17,7 +17,7 @@ def test_given_feeds_match_their_declarations(spark, data_dir):
 
 def test_drifted_feed_stops_the_ingest(spark, tmp_path):
     root = str(tmp_path)
-    # A circuits feed whose altitude arrives as text and whose url is missing.
+    # A made-up circuits feed whose altitude arrives as text and whose url is missing.
     spark.createDataFrame([(1, "a", "A", "x", "y", 1.0, 2.0, "10")],
                           "circuitId BIGINT, circuitRef STRING, name STRING, location STRING, "
                           "country STRING, lat DOUBLE, lng DOUBLE, alt STRING") \
