@@ -220,3 +220,18 @@ def test_second_full_run_stops_with_the_qualifying_error(spark, raw_root, run):
     target, _ = run
     with pytest.raises(AnalysisException):
         jobs.run_into(spark, raw_root, target, layout="text", at=AT)
+
+
+def test_command_line_runs_jobs_one_by_one(spark, raw_root, tmp_path):
+    from paddock.__main__ import main
+
+    target = str(tmp_path / "cli")
+    for feed in ("circuits", "races", "constructors", "drivers", "results"):
+        assert main(["ingest", feed, "--raw", raw_root, "--target", target, "--layout", "text"],
+                    spark=spark) == 0
+    main(["race-results", "--raw", raw_root, "--target", target], spark=spark)
+    main(["driver-standings", "--target", target], spark=spark)
+    main(["constructor-standings", "--target", target], spark=spark)
+    assert spark.read.parquet(jobs.table_path(target, "final_results")).count() == 10
+    assert spark.read.parquet(jobs.table_path(target, "driver_standings")).count() == 7
+    assert spark.read.parquet(jobs.table_path(target, "constructor_standings")).count() == 5
