@@ -80,3 +80,36 @@ def test_ingest_restart_appends_once(spark, arriving_laps):
     got = rows_of(spark.read.parquet(table).drop("ingestion_dt"))
     want = rows_of(src)
     assert got == want
+
+
+def _split_feed(spark, data_dir, tmp_path, feed, parts=4):
+    src = spark.read.parquet(f"{data_dir}/odd/{feed}.parquet")
+    for i, part in enumerate(src.randomSplit([1.0] * parts, seed=17)):
+        part.coalesce(1).write.parquet(str(tmp_path / f"{feed}{i}"))
+    return src
+
+
+@pytest.mark.parametrize("feed", ["results", "pit_stops"])
+def test_result_streams_resume_exactly_once(spark, data_dir, tmp_path, feed):
+    from paddock.sources.feeds import RawFeeds
+
+    _split_feed(spark, data_dir, tmp_path, feed)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    table, checkpoint = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    races = RawFeeds(spark, f"{data_dir}/odd").races
+
+    def start():
+        if feed == "results":
+            return results.start_season_standings(spark, str(landing), races, table, checkpoint,
+                                                  max_files_per_trigger=1)
+        return results.start_pit_stop_counts(spark, str(landing), table, checkpoint,
+                                             max_files_per_trigger=1)
+
+    for delivery in ([0, 1], [2, 3]):
+        for i in delivery:
+            for f in (tmp_path / f"{feed}{i}").glob("*.parquet"):
+                (landing / f"{feed}{i}-{f.name}").write_bytes(f.read_bytes())
+        run_to_end(start())
+    sql = DRIVER_STANDINGS_BY_ID_SQL if feed == "results" else results.STREAM_PIT_STOP_COUNTS_SQL
+    assert_same_rows(spark.read.parquet(table), sql, f"{data_dir}/odd")
