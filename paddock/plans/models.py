@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.dedup import best_lap_times
 from paddock.plans.careers import known_results
+from paddock.session import checkpoint_root
 from paddock.sources.feeds import RawFeeds
 
 
@@ -50,6 +51,13 @@ def _with_history(raw: RawFeeds) -> DataFrame:
     return rows.join(driver, ["driverId", "raceId"]).join(team, ["constructorId", "raceId"])
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Checkpoint a feature table in the shared checkpoint folder, so fitting
+    and scoring read it instead of recomputing its joins and windows."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _filled(c: str, default: float) -> Column:
     return F.coalesce(F.col(c).cast("double"), F.lit(default)).alias(c)
 
@@ -67,6 +75,7 @@ def finish_position_model(spark: SparkSession, raw_root: str, test_from: int = 2
         _filled("grid", 0.0), F.coalesce("quali_position", "grid").cast("double").alias("quali"),
         _filled("drv_races", 0.0), _filled("drv_avg_pos", -1.0), _filled("drv_dnf_rate", -1.0),
         _filled("team_races", 0.0), _filled("team_avg_pos", -1.0), _filled("team_dnf_rate", -1.0))
+    data = _materialized(data)
     features = ["grid", "quali", "drv_races", "drv_avg_pos", "drv_dnf_rate", "team_races",
                 "team_avg_pos", "team_dnf_rate"]
     model = Pipeline(stages=[
@@ -93,6 +102,7 @@ def retirement_model(spark: SparkSession, raw_root: str, test_from: int = 2018)
         F.col("race_year").cast("double").alias("season"), _filled("grid", 0.0),
         _filled("drv_races", 0.0), _filled("drv_avg_pos", -1.0), _filled("drv_dnf_rate", -1.0),
         _filled("team_races", 0.0), _filled("team_avg_pos", -1.0), _filled("team_dnf_rate", -1.0))
+    data = _materialized(data)
     features = ["season", "grid", "drv_races", "drv_avg_pos", "drv_dnf_rate", "team_races",
                 "team_avg_pos", "team_dnf_rate"]
     model = Pipeline(stages=[
@@ -127,10 +137,10 @@ def lap_time_model(spark: SparkSession, raw_root: str, every: int = 10) -> DataF
             .join(medians, ["raceId", "driverId"], "left")
             .join(race_medians, "raceId", "left"))
     base = F.coalesce("drv_median", "race_median", "ms")
-    data = rows.select("raceId", "driverId", "lap", "ms", held_out.alias("held_out"),
+    data = _materialized(rows.select("raceId", "driverId", "lap", "ms", held_out.alias("held_out"),
                        F.coalesce("prev_ms", base).alias("prev_ms"),
                        F.coalesce("next_ms", base).alias("next_ms"),
-                       base.alias("drv_median"))
+                       base.alias("drv_median")))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=["prev_ms", "next_ms", "drv_median"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="ms", loss="huber"),
