@@ -50,14 +50,16 @@ def race_start(date: Column | str = "date", time: Column | str = "time") -> Colu
 
 def lap_time_ms(text: Column | str) -> Column:
     """Milliseconds of an ``M:SS.mmm`` text as INT; NULL for the no-value
-    marker, empty, NULL or any other text."""
-    text = F.col(text) if isinstance(text, str) else text
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, LAP_TIME_PATTERN, i).cast("int")
+    marker, empty, NULL or any other text.
 
-    value = part(1) * 60000 + part(2) * 1000 + part(3)
-    return F.when(text.rlike(LAP_TIME_PATTERN), value)
+    One regular-expression test validates the shape; the parts are then cut
+    with plain string functions (and ``try_cast``, so no cast can fail).
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    minutes = F.substring_index(text, ":", 1).try_cast("int")
+    seconds = F.substring(F.substring_index(text, ":", -1), 1, 2).try_cast("int")
+    millis = F.substring_index(text, ".", -1).try_cast("int")
+    return F.when(text.rlike(LAP_TIME_PATTERN), minutes * 60000 + seconds * 1000 + millis)
 
 
 def audit_stamp(at: dt.datetime | None = None) -> Column:
