@@ -151,13 +151,16 @@ def teammate_head_to_head(spark: SparkSession, raw_root: str) -> DataFrame:
     """For each pair of teammates per season and constructor: shared races and how
     often the driver finished ahead (by finishing order; unclassified is behind).
 
-    Rows are first reduced to one per (race, constructor, driver), so the
-    self-join on (race, constructor) pairs entries of one car line-up, and
-    its output is exactly the teammate pairs the report is made of.
+    A driver's finishing order in a race is the smallest over all their rows
+    there.  Rows are first reduced to one per (race, constructor, driver),
+    so the self-join on (race, constructor) pairs entries of one line-up,
+    and its output is exactly the teammate pairs the report is made of.
     """
     raw = RawFeeds(spark, raw_root)
-    entries = (known_results(raw).groupBy("race_year", "raceId", "constructorId", "driverId")
-               .agg(F.min("positionOrder").alias("po")))
+    rows = known_results(raw)
+    order = rows.groupBy("raceId", "driverId").agg(F.min("positionOrder").alias("po"))
+    entries = (rows.select("race_year", "raceId", "constructorId", "driverId").distinct()
+               .join(order, ["raceId", "driverId"]))
     mate = entries.select("raceId", "constructorId", F.col("driverId").alias("teammate_id"),
                           F.col("po").alias("mate_po"))
     pairs = (entries.join(mate, ["raceId", "constructorId"])
@@ -346,8 +349,9 @@ GROUP BY ALL
 
 TEAMMATE_HEAD_TO_HEAD_SQL = rf"""
 WITH k AS {_KNOWN},
-e AS (SELECT race_year, raceId, constructorId, driverId, min(positionOrder) AS po
-      FROM k GROUP BY ALL)
+o AS (SELECT raceId, driverId, min(positionOrder) AS po FROM k GROUP BY ALL),
+e AS (SELECT DISTINCT k.race_year, k.raceId, k.constructorId, k.driverId, o.po
+      FROM k JOIN o ON k.raceId = o.raceId AND k.driverId = o.driverId)
 SELECT a.race_year, a.constructorId AS constructor_id, a.driverId AS driver_id,
        b.driverId AS teammate_id, count(*) AS races,
        count(*) FILTER (WHERE a.po < b.po OR (a.po IS NOT NULL AND b.po IS NULL)) AS ahead
