@@ -49,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None, spark=None) -> int:
+    """Parse ``argv`` and run the chosen job; ``spark`` defaults to a new session."""
     args = _parser().parse_args(argv)
     if spark is None:
         spark = build_session(args.master) if args.master else build_session()

@@ -48,6 +48,7 @@ PROCESSED = {
 
 
 def shape_circuits(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+    """circuitId/circuitRef to snake_case, url dropped, constant ``data = 'Sample'``."""
     return raw.select(
         F.col("circuitId").alias("circuit_id"), F.col("circuitRef").alias("circuit_ref"),
         "name", "location", "country", "lat", "lng", "alt",
@@ -55,6 +56,7 @@ def shape_circuits(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
 
 
 def shape_races(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+    """Ids and season renamed; date and time become the UTC ``race_timestamp``."""
     return raw.select(
         F.col("raceId").alias("race_id"), F.col("year").alias("race_year"), "round",
         F.col("circuitId").alias("circuit_id"), "name",
@@ -63,6 +65,7 @@ def shape_races(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
 
 
 def shape_constructors(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+    """Ids renamed, url dropped; names kept exactly as delivered."""
     return raw.select(
         F.col("constructorId").alias("constructor_id"),
         F.col("constructorRef").alias("constructor_ref"), "name", "nationality",
@@ -70,6 +73,7 @@ def shape_constructors(raw: DataFrame, at: dt.datetime | None = None) -> DataFra
 
 
 def shape_drivers(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+    """Ids renamed, the name struct flattened to "forename surname", url dropped."""
     return raw.select(
         F.col("driverId").alias("driver_id"), F.col("driverRef").alias("driver_ref"),
         "number", "code", full_name("name").alias("name"), "dob", "nationality",
@@ -85,24 +89,29 @@ RESULT_RENAMES = {
 
 
 def shape_results(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+    """Declared columns only (no positionOrder), camelCase names to snake_case;
+    ``statusId`` keeps its raw name."""
     declared = [f.name for f in feeds.declared_schema("results")]
     return (raw.select(*declared).withColumnsRenamed(RESULT_RENAMES)
                .withColumn("ingestion_dt", audit_stamp(at)))
 
 
 def shape_pit_stops(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+    """Race and driver ids renamed; stop and duration stay text."""
     return (raw.withColumnsRenamed({"raceId": "race_id", "driverId": "driver_id"})
                .select("race_id", "driver_id", "stop", "lap", "time", "duration",
                        "milliseconds", audit_stamp(at).alias("ingestion_dt")))
 
 
 def shape_lap_times(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+    """Race and driver ids renamed; every row kept, repeats and late rows included."""
     return (raw.withColumnsRenamed({"raceId": "race_id", "driverId": "driver_id"})
                .select("race_id", "driver_id", "lap", "position", "time", "milliseconds",
                        audit_stamp(at).alias("ingestion_dt")))
 
 
 def shape_qualifying(raw: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+    """Four ids renamed; session times stay text (marker, empty and NULL distinct)."""
     return (raw.withColumnsRenamed({"qualifyId": "qualify_id", "raceId": "race_id",
                                     "driverId": "driver_id",
                                     "constructorId": "constructor_id"})

@@ -43,6 +43,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def table_path(target_root: str, table: str) -> str:
+    """Where ``table`` lives below a target: processed/ or presentation/."""
     layer = "presentation" if table in PRESENTATION else "processed"
     return f"{target_root.rstrip('/')}/{layer}/{table}"
 

@@ -74,12 +74,14 @@ def race_results_frame(raw: RawFeeds, at: dt.datetime | None = None) -> DataFram
 
 def write_race_results(spark: SparkSession, raw_root: str, presentation_root: str,
                        at: dt.datetime | None = None) -> str:
+    """Write the wide results table as ``final_results`` below ``presentation_root``."""
     path = f"{presentation_root.rstrip('/')}/final_results"
     files.write_parquet(race_results_frame(RawFeeds(spark, raw_root), at), path)
     return path
 
 
 def read_final_results(spark: SparkSession, path: str) -> DataFrame:
+    """Read a written wide results table with its declared schema."""
     return files.read_parquet(spark, path, FINAL_RESULTS)
 
 

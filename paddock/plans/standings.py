@@ -68,6 +68,7 @@ def seasonal_results(raw: RawFeeds, columns: list[str]) -> DataFrame:
 
 
 def standings_by_id(rows: DataFrame, key: str, with_starts: bool) -> DataFrame:
+    """Points, wins (and starts) per (season, ``key``), ranked within the season."""
     aggs = [F.sum("points").alias("points"),
             F.count(F.when(F.col("position") == 1, True)).alias("wins")]
     if with_starts:
@@ -96,6 +97,7 @@ def constructor_standings_by_id(spark: SparkSession, raw_root: str) -> DataFrame
 
 
 def driver_names(raw: RawFeeds) -> DataFrame:
+    """(driverId, driver_name) with the full name as the drivers ingest builds it."""
     return raw.drivers.select("driverId", full_name("name").alias("driver_name"))
 
 

@@ -91,6 +91,7 @@ LAYOUTS = {"text": TEXT_LAYOUT, "parquet": PARQUET_LAYOUT}
 
 
 def feed_path(raw_root: str, feed: str, layout: str = "parquet") -> str:
+    """Path of ``feed`` below ``raw_root`` in the given delivery layout."""
     return f"{raw_root.rstrip('/')}/{LAYOUTS[layout][feed].relative_path}"
 
 

@@ -22,6 +22,7 @@ def feed_stream_path(raw_root: str, feed: str) -> str:
 
 def read_stream(spark: SparkSession, path: str, schema: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet file stream with a declared schema, optionally rate-limited by files."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

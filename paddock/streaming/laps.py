@@ -72,6 +72,7 @@ def live_positions(laps: DataFrame) -> DataFrame:
 
 def start_live_positions(spark: SparkSession, source: str, table: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Maintain the live positions table from a lap-time file stream."""
     laps = read_stream(spark, source, feeds.LAP_TIMES, max_files_per_trigger)
     return (live_positions(laps).writeStream.outputMode("complete")
             .foreachBatch(overwrite_each_batch(table))

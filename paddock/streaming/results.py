@@ -71,6 +71,7 @@ def pit_stop_counts(stops: DataFrame) -> DataFrame:
 
 def start_pit_stop_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Maintain per-race pit-stop counts from a pit-stop file stream."""
     stops = read_stream(spark, source, feeds.PIT_STOPS, max_files_per_trigger)
     return (pit_stop_counts(stops).writeStream.outputMode("complete")
             .foreachBatch(lambda batch, _epoch: files.write_parquet(batch, table))
