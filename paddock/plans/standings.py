@@ -20,7 +20,7 @@ from paddock.functions.columns import full_name
 from paddock.operators.dedup import distinct_rows
 from paddock.operators.ranking import rank_by_value, rank_within
 from paddock.plans.results import read_final_results, write_race_results
-from paddock.session import new_work_dir
+from paddock.session import checkpoint_root, new_work_dir
 from paddock.sources import files
 from paddock.sources.feeds import RawFeeds
 
@@ -124,20 +124,24 @@ def top_winners_all_time(spark: SparkSession, raw_root: str, top: int = 10) -> D
 def championship_progression(spark: SparkSession, raw_root: str) -> DataFrame:
     """Each driver's cumulative points and championship standing after every race.
 
-    The race order of a season is (date, raceId).  A driver's cumulative
-    total holds from one of their races until their next one, so each
-    driver contributes one row per race of the season from their first race
-    on (the standings table after each race).  That table grows with
-    drivers x races of a season -- what a standings history is -- and is
-    produced by expanding each driver's step range, never by pairing every
-    driver with every race and filtering.
+    The race order of a season is (date, raceId).  A driver's standing after
+    race R is 1 + the number of drivers whose cumulative total then is
+    strictly higher.  Each of a driver's races is an event pair in the
+    season's timeline: +1 at the new total, -1 at the old one; the drivers
+    above v after race R are the sum of event weights with race <= R and
+    value > v.  That two-dimensional count is taken offline by halving the
+    race sequence: an (earlier event, later query) pair is counted at the
+    one bit level where their race indexes first differ (the event's bit 0,
+    the query's 1), and events of the query's own race at a level of their
+    own.  Every level is a running sum over a value-ordered histogram, so the
+    work is the season's rows times the number of levels, with no table of
+    all drivers after every race and no pairing of drivers.
     """
     raw = RawFeeds(spark, raw_root)
     races = raw.races.where(F.col("date").isNotNull()).select(
         "raceId", F.col("year").alias("race_year"), "date")
     seq = races.withColumn("seq", F.row_number().over(
         Window.partitionBy("race_year").orderBy("date", "raceId")))
-    season_length = seq.groupBy("race_year").agg(F.max("seq").alias("last_seq"))
     per_race = (distinct_rows(raw.results_full).join(seq, "raceId")
                 .groupBy("race_year", "driverId", "raceId", "seq")
                 .agg(F.sum(F.coalesce(F.col("points").cast("double"), F.lit(0.0)))
@@ -146,20 +150,46 @@ def championship_progression(spark: SparkSession, raw_root: str) -> DataFrame:
     steps = (per_race
              .withColumn("cum_points", F.sum("race_points").over(
                  driver_order.rowsBetween(Window.unboundedPreceding, 0)))
-             .withColumn("next_seq", F.lead("seq").over(driver_order))
-             .join(season_length, "race_year"))
-    table = steps.select(
-        "race_year", "driverId", "cum_points",
-        F.explode(F.sequence(F.col("seq"),
-                             F.coalesce(F.col("next_seq") - 1, F.col("last_seq")))).alias("at_seq"))
-    ranked = rank_within(table, ["race_year", "at_seq"], [F.col("cum_points").desc()],
-                         name="standing")
-    return (steps.join(ranked.select("race_year", "driverId", F.col("at_seq").alias("seq"),
-                                     "standing"),
-                       ["race_year", "driverId", "seq"])
+             .withColumn("prev_points", F.lag("cum_points").over(driver_order))
+             .withColumn("t", F.col("seq") - 1))
+    steps = _checkpointed(steps)
+    levels = max(int(steps.agg(F.max("t")).first()[0] or 0).bit_length(), 1)
+    # Level -1 pairs a race with itself; level L >= 0 pairs the halves of a block of 2^(L+1) races.
+    level = F.explode(F.sequence(F.lit(-1), F.lit(levels - 1))).alias("level")
+    bit = F.expr("shiftright(t, level) & 1")
+    block = F.when(F.col("level") < 0, F.col("t")).otherwise(F.expr("shiftright(t, level + 1)"))
+    moves = F.explode(F.array(
+        F.struct(F.col("cum_points").alias("value"), F.lit(1).alias("weight")),
+        F.struct(F.col("prev_points").alias("value"), F.lit(-1).alias("weight"))))
+    events = (steps.select("race_year", "t", moves.alias("m"))
+              .select("race_year", "t", "m.value", "m.weight").where(F.col("value").isNotNull())
+              .select("race_year", "t", "value", "weight", level)
+              .where((F.col("level") < 0) | (bit == 0))
+              .groupBy("race_year", "level", block.alias("block"), "value")
+              .agg(F.sum("weight").alias("weight"), F.lit(1).alias("kind")))
+    queries = (steps.select("race_year", "driverId", "raceId", "t",
+                            F.col("cum_points").alias("value"), level)
+               .where((F.col("level") < 0) | (bit == 1))
+               .withColumn("block", block))
+    asked = (queries.select("race_year", "level", "block", "value").distinct()
+             .withColumn("weight", F.lit(0).cast("bigint")).withColumn("kind", F.lit(0)))
+    # Higher values first; at an equal value the query comes before the events.
+    above = Window.partitionBy("race_year", "level", "block").orderBy(
+        F.col("value").desc(), F.col("kind").asc()).rowsBetween(Window.unboundedPreceding, 0)
+    counts = (events.unionByName(asked)
+              .withColumn("ahead", F.sum("weight").over(above))
+              .where(F.col("kind") == 0).drop("weight", "kind"))
+    ahead = (queries.join(counts, ["race_year", "level", "block", "value"])
+             .groupBy("race_year", "driverId", "raceId").agg(F.sum("ahead").alias("ahead")))
+    return (steps.join(ahead, ["race_year", "driverId", "raceId"])
             .select("race_year", F.col("driverId").alias("driver_id"),
                     F.col("raceId").alias("race_id"), "race_points", "cum_points",
-                    F.col("standing").cast("int").alias("standing")))
+                    (F.col("ahead") + 1).cast("int").alias("standing")))
+
+
+def _checkpointed(df: DataFrame) -> DataFrame:
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def season_points_pivot(spark: SparkSession, raw_root: str) -> DataFrame:
