@@ -196,17 +196,18 @@ def season_points_pivot(spark: SparkSession, raw_root: str) -> DataFrame:
     """Per season, one row per driver with a points column per round (``round_1`` ...).
 
     Rounds are the numeric ``round`` text of the race; a round the driver did
-    not score in (or did not enter) is NULL.  The pivot values are the
-    bounded range 1..largest round, so Spark plans one aggregation with no
-    extra pass to discover them beyond a one-row maximum.
+    not score in (or did not enter) is NULL.  One column per round number
+    that occurs in the races table, in numeric order.
     """
     raw = RawFeeds(spark, raw_root)
     races = raw.races.select("raceId", F.col("year").alias("race_year"),
                              F.expr("try_cast(round AS INT)").alias("round_no"))
     rows = (distinct_rows(raw.results_full).join(races, "raceId")
             .where(F.col("round_no").isNotNull()))
-    last_round = races.agg(F.max("round_no")).first()[0] or 0
-    rounds = list(range(1, last_round + 1))
+    # The pivot columns are the round numbers that occur (a short list, at most
+    # the rounds of the longest season); listing them saves Spark a discovery pass.
+    rounds = sorted(r[0] for r in races.where(F.col("round_no").isNotNull())
+                    .select("round_no").distinct().collect())
     pivot = (rows.groupBy("race_year", "driverId").pivot("round_no", rounds)
              .agg(F.sum(F.col("points").cast("double"))))
     return pivot.select("race_year", F.col("driverId").alias("driver_id"),
