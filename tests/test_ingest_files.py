@@ -235,3 +235,16 @@ def test_command_line_runs_jobs_one_by_one(spark, raw_root, tmp_path):
     assert spark.read.parquet(jobs.table_path(target, "final_results")).count() == 10
     assert spark.read.parquet(jobs.table_path(target, "driver_standings")).count() == 7
     assert spark.read.parquet(jobs.table_path(target, "constructor_standings")).count() == 5
+
+
+def test_command_line_full_run_and_resume(spark, raw_root, tmp_path, capsys):
+    from paddock.__main__ import main
+
+    target = str(tmp_path / "cli-all")
+    assert main(["all", "--raw", raw_root, "--target", target, "--layout", "text"], spark=spark) == 0
+    first = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert first["final_results"] == "10" and len(first) == 11
+    assert main(["resume", "--raw", raw_root, "--target", target, "--layout", "text"],
+                spark=spark) == 0
+    again = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert again == first
