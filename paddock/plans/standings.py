@@ -208,6 +208,8 @@ def season_points_pivot(spark: SparkSession, raw_root: str) -> DataFrame:
     # the rounds of the longest season); listing them saves Spark a discovery pass.
     rounds = sorted(r[0] for r in races.where(F.col("round_no").isNotNull())
                     .select("round_no").distinct().collect())
+    if not rounds:
+        return rows.select("race_year", F.col("driverId").alias("driver_id")).distinct()
     pivot = (rows.groupBy("race_year", "driverId").pivot("round_no", rounds)
              .agg(F.sum(F.col("points").cast("double"))))
     return pivot.select("race_year", F.col("driverId").alias("driver_id"),
