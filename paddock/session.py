@@ -20,7 +20,8 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 def build_session(master: str = "local[*]", app_name: str = "paddock",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Return a session with adaptive execution on and the web UI off."""
+    """Return a session with adaptive execution on, the web UI off and the
+    RocksDB state store for streaming jobs."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -31,6 +32,10 @@ def build_session(master: str = "local[*]", app_name: str = "paddock",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # Streaming state (rows already seen, per-key aggregates) grows with the
+        # data; RocksDB keeps it on local disk instead of the executor heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

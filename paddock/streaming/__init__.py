@@ -6,4 +6,9 @@ root, and writes either an append-only Parquet table (exactly once through
 the file sink's commit log) or a live table rewritten per micro-batch from
 the complete aggregate state (idempotent, so a replayed batch after a
 restart writes the same table).
+
+Exact deduplication and per-key state grow with the distinct rows seen;
+sessions running these jobs should use Spark's RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``), as ``build_session``
+does, so that state lives on local disk rather than on the heap.
 """
