@@ -20,7 +20,7 @@ from paddock.llm.common import free_names
 from paddock.session import stored
 
 STATISTICS = ["chars", "word_length", "symbols", "capitals", "digits", "marks", "bars", "exclamations", "line_length",
-              "repeated_lines"]
+              "repeated_lines", "repeated_words"]
 
 
 def _per(part: Column, whole: Column) -> Column:
@@ -42,8 +42,11 @@ def text_statistics(rows: DataFrame, text: Column, name: str) -> DataFrame:
 
     values = [F.log1p(chars), _per(chars, words), _per(F.length(symbols), chars), _per(F.col(capitals), chars),
               share("0123456789"), share("#$%&*~^<>{}[]\\@"), share("|"), share("!"),
-              F.log1p(_per(chars, line_count)), 1 - _per(F.size(F.array_distinct(lines)), line_count)]
-    return parts.withColumn(name, F.array(*[v.cast("double") for v in values])).drop(body, symbols, capitals, lines)
+              F.log1p(_per(chars, line_count)), 1 - _per(F.size(F.array_distinct(lines)), line_count),
+              1 - _per(F.length(F.regexp_replace(body, r"(?<=\s)(\S+\s)(?=\1)", "")), chars)]
+    statistics = F.array(*[v.cast("double") for v in values])
+    # A generator keeps the optimizer from copying the text functions into every rule that reads their results.
+    return parts.withColumn(name, F.explode(F.array(statistics))).drop(body, symbols, capitals, lines)
 
 
 @dataclass(frozen=True)
@@ -75,6 +78,15 @@ def _holds(rule, statistics: Column) -> Column:
     return condition
 
 
+def _tightest(path: list[tuple[int, bool, float]]) -> tuple[tuple[int, bool, float], ...]:
+    """A path's conditions in fixed order, one for each statistic and direction."""
+    limits: dict[tuple[int, bool], float] = {}
+    for number, above, threshold in path:
+        known = limits.get((number, above), threshold)
+        limits[number, above] = max(known, threshold) if above else min(known, threshold)
+    return tuple((number, above, limits[number, above]) for number, above in sorted(limits))
+
+
 def tree_rules(description: str) -> list[tuple[tuple[int, bool, float], ...]]:
     """The paths to all nodes below the roots in Spark's printed form of trees."""
     path: list[tuple[int, bool, float]] = []
@@ -90,7 +102,7 @@ def tree_rules(description: str) -> list[tuple[tuple[int, bool, float], ...]]:
             path.pop()
         depths.append(depth)
         path.append((int(found[2]), found[3] == ">", float(found[4])))
-        rules.append(tuple(path))
+        rules.append(_tightest(path))
     return list(dict.fromkeys(rules))
 
 
@@ -107,7 +119,7 @@ def fit_rules(examples: DataFrame, trees: int = 24, depth: int = 3, penalty: flo
     if not rules:
         return RuleEnsemble([], [], 8.0 if balance[1] >= balance[0] else -8.0)
     held = F.array(*[_holds(rule, F.col("statistics")).cast("double") for rule in rules])
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=60).fit(
+    lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=40, tol=1e-4).fit(
         data.select(array_to_vector(held).alias("features"), "label"))
     chosen = [(r, float(w)) for r, w in zip(rules, lasso.coefficients) if w]
     return RuleEnsemble([r for r, _ in chosen], [w for _, w in chosen], float(lasso.intercept))
@@ -127,7 +139,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000,
     # At most max_examples ids and labels, so this side always fits a broadcast.
     examples = body.join(F.broadcast(chosen), F.col("id") == F.col("labelled_id"))
     measured = text_statistics(examples, F.col("text"), "statistics").select("statistics", "label")
-    return fit_rules(stored(measured, "quality-examples").coalesce(8))
+    return fit_rules(stored(measured, "quality-examples").coalesce(2))
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble, text: str = "text", name: str = "quality_score") -> DataFrame:
