@@ -3,10 +3,11 @@
 One permutation scatters a document's word shingles over a table of slots, and
 one second permutation, shifted circularly by k, gives the k-th signature
 coordinate.  Bands of coordinates put similar documents into common buckets.
-In each bucket every document is compared with the bucket's smallest id, and
-afterwards members still unconnected are compared with each other, so groups
-of thousands of copies never expand into all pairs and no pair of a bucket that
-could still join two groups is left out.  Links are confirmed on the full
+In each bucket every document is compared with the bucket's smallest id.  Where
+that leaves members in different groups, all are compared with the likely
+original among them, and pairs that these overlaps do not rule out are compared
+too.  So groups of thousands of copies never expand into all pairs, and no pair
+of a bucket that could still join two groups is left out.  Links are confirmed on the full
 shingle sets; connected documents form one group.
 """
 
@@ -19,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.operators.graph import min_label_components
@@ -91,27 +92,33 @@ def _sketches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
              pa.array(bands, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "digest", "bands"])
 
 
-def _linked(words: int, percent: int):
-    """A column function: whether two texts' shingle sets are at least ``percent`` % similar."""
-    @F.pandas_udf("boolean")
-    def linked(left: pd.Series, right: pd.Series) -> pd.Series:
+def _compared(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """Pairs (a, n_a, b, n_b) with what their full shingle sets share: ``common``
+    counts the shared shingles and ``other`` holds those of b that a lacks."""
+    @F.pandas_udf("common long, other array<long>")
+    def compare(left: pd.Series, right: pd.Series) -> pd.DataFrame:
         out, last, shingles = [], None, None
         for a, b in zip(left, right):
             if last is None or a != last:
                 last, shingles = a, shingle_set(a, words)
-            other = shingle_set(b, words)
-            common = len(np.intersect1d(shingles, other, assume_unique=True))
-            out.append(100 * common >= percent * (len(shingles) + len(other) - common) > 0)
-        return pd.Series(out, dtype=bool)
+            theirs = shingle_set(b, words)
+            other = np.setdiff1d(theirs, shingles, assume_unique=True)
+            out.append((len(theirs) - len(other), other.view(np.int64)))
+        return pd.DataFrame(out, columns=["common", "other"])
 
-    return linked
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int, label: str) -> DataFrame:
-    """The (a, b) pairs whose full shingle sets are similar enough."""
     with_b = pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     both = with_b.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-    return stored(both.where(_linked(words, percent)("text_a", "text_b")).select("a", "b"), label)
+    return both.select("a", "n_a", "b", "n_b", compare("text_a", "text_b").alias("both")).select(
+        "a", "n_a", "b", "n_b", "both.*")
+
+
+def _similar(common: Column, n_a: Column, n_b: Column, percent: int) -> Column:
+    """Whether ``common`` shingles are at least ``percent`` % of the union of two sets."""
+    return (100 + percent) * common >= percent * (n_a + n_b)
+
+
+def _links(compared: DataFrame, percent: int) -> DataFrame:
+    return compared.where(_similar(F.col("common"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
 
 
 def _groups(links: DataFrame) -> DataFrame:
@@ -120,6 +127,61 @@ def _groups(links: DataFrame) -> DataFrame:
     return min_label_components(ends)
 
 
+def _still_split(rows: DataFrame, within: str, groups: DataFrame) -> DataFrame:
+    """``rows`` of each ``within`` whose documents are not all in one group yet, with their ``component``."""
+    labelled = (rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                .withColumn("component", F.coalesce("component", "doc_id")))
+    split = (labelled.groupBy(within).agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low != high").select(within))
+    return labelled.join(split, within, "left_semi")
+
+
+def _own_shingles(texts: DataFrame, words: int) -> DataFrame:
+    """(doc_id, own): how many shingles of each text no other of ``texts`` has."""
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                shingles = shingle_set(batch.column(1)[i].as_py(), words).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(np.full(len(shingles), i))), pa.array(shingles)],
+                    names=["doc_id", "shingle"])
+
+    key = texts.schema["doc_id"].dataType.simpleString()
+    shingles = texts.select("doc_id", "text").mapInArrow(explode, f"doc_id {key}, shingle long")
+    single = (shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("doc_id").alias("doc_id"))
+              .where("texts = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("own")))
+    return texts.select("doc_id").distinct().join(single, "doc_id", "left").select(
+        "doc_id", F.coalesce("own", F.lit(0)).alias("own"))
+
+
+def _possible_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, n_a, b, n_b) of ungrouped ``members`` of one original that can still be similar enough.
+
+    Two members share at most the smaller of their overlaps with the original,
+    plus what they have in common outside it.  Most pairs have nothing in common
+    there, and only those with large overlaps remain of them; the others are
+    found by the shingles that they share.
+    """
+    apart = ((F.col("x.original") == F.col("y.original")) & (F.col("x.doc_id") < F.col("y.doc_id"))
+             & (F.col("x.component") != F.col("y.component")))
+    overlap = F.least("x.common", "y.common")
+    pair = [F.col("x.doc_id").alias("a"), F.col("x.n").alias("n_a"), F.col("y.doc_id").alias("b"), F.col("y.n").alias("n_b")]
+    smallest = members.groupBy("original").agg(F.min("n").alias("least"))
+    large = members.join(smallest, "original").where(_similar(F.col("common"), F.col("n"), F.col("least"), percent))
+    inside = (large.alias("x").join(large.alias("y"), apart & _similar(overlap, F.col("x.n"), F.col("y.n"), percent))
+              .select(*pair))
+    outside = members.select("original", "doc_id", "n", "common", "component", F.explode("other").alias("shingle"))
+    shared = (outside.groupBy("original", "shingle")
+              .agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high"))
+    outside = outside.join(shared.select("original", "shingle"), ["original", "shingle"], "left_semi")
+    x, y = outside.alias("x"), outside.alias("y")
+    meeting = (x.join(y, apart & (F.col("x.shingle") == F.col("y.shingle")))
+               .select(F.col("x.original"), *pair, overlap.alias("overlap"))
+               .groupBy("original", "a", "n_a", "b", "n_b", "overlap").agg(F.count(F.lit(1)).alias("more"))
+               .where(_similar(F.col("overlap") + F.col("more"), F.col("n_a"), F.col("n_b"), percent)))
+    return inside.unionByName(meeting.select("a", "n_a", "b", "n_b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
@@ -142,28 +204,35 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     hubs = (heads.groupBy("bucket").agg(F.min(F.struct("doc_id", "n_shingles")).alias("hub"),
                                         F.count(F.lit(1)).alias("members")).where("members > 1"))
     in_bucket = stored(heads.join(hubs, "bucket").where("doc_id != hub.doc_id"), "near-members")
-    sizes_fit = (100 * F.least("n_shingles", "hub.n_shingles") >= percent * F.greatest("n_shingles", "hub.n_shingles"))
-    with_hub = in_bucket.where(sizes_fit).select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
+    with_hub = in_bucket.select(F.col("hub.doc_id").alias("a"), F.col("hub.n_shingles").alias("n_a"),
+                                F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b")).distinct()
+    sizes_fit = _similar(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"), percent)
     involved = in_bucket.select(F.explode(F.array("doc_id", "hub.doc_id")).alias("doc_id")).distinct()
     texts = stored(body.join(involved, "doc_id"), "near-texts")
-    links = _confirmed(with_hub, texts, words, percent, "near-links")
+    links = stored(_links(_compared(with_hub.where(sizes_fit), texts, words), percent), "near-links")
     groups = _groups(links)
 
-    # Members of one bucket that are still in different groups are compared with each other.
-    crowded = (in_bucket.where("members > 2").select("bucket", "doc_id", "n_shingles")
-               .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-               .withColumn("component", F.coalesce("component", "doc_id")))
-    split = (crowded.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low != high").select("bucket"))
-    open_ = stored(crowded.join(split, "bucket", "left_semi"), "near-open")
-    x, y = open_.alias("x"), open_.alias("y")
-    fit = 100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles")
-    across = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.doc_id") < F.col("y.doc_id"))
-                     & (F.col("x.component") != F.col("y.component")) & fit)
-              .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
-    more = _confirmed(across, texts, words, percent, "near-links")
-    if not more.isEmpty():
-        groups = _groups(links.unionByName(more))
+    # Buckets whose members are in different groups after that: compare all with
+    # the one that has the fewest shingles of its own, the likely original.
+    open_ = stored(_still_split(in_bucket.where("members > 2").select("bucket", "doc_id", "n_shingles"), "bucket", groups),
+                   "near-open")
+    if not open_.isEmpty():
+        own = _own_shingles(texts.join(open_.select("doc_id").distinct(), "doc_id", "left_semi"), words)
+        with_own = open_.join(own, "doc_id")
+        originals = with_own.groupBy("bucket").agg(F.min(F.struct(
+            (F.col("own") / F.col("n_shingles")).alias("share"), "doc_id", "n_shingles")).alias("hub"))
+        pairs = (with_own.join(originals, "bucket").where("doc_id != hub.doc_id")
+                 .select(F.col("hub.doc_id").alias("a"), F.col("hub.n_shingles").alias("n_a"),
+                         F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b")).distinct())
+        compared = stored(_compared(pairs, texts, words), "near-compared")
+        links = links.unionByName(_links(compared, percent))
+        groups = _groups(links)
+        members = compared.select(F.col("a").alias("original"), F.col("b").alias("doc_id"), F.col("n_b").alias("n"),
+                                  "common", "other")
+        possible = _possible_pairs(stored(_still_split(members, "original", groups), "near-open"), percent)
+        more = stored(_links(_compared(possible, texts, words), percent), "near-links")
+        if not more.isEmpty():
+            groups = _groups(links.unionByName(more))
 
     members = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "digest", F.coalesce("component", "doc_id").alias("class_component"))
