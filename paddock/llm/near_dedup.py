@@ -136,8 +136,8 @@ def _still_split(rows: DataFrame, within: str, groups: DataFrame) -> DataFrame:
     return labelled.join(split, within, "left_semi")
 
 
-def _own_shingles(texts: DataFrame, words: int) -> DataFrame:
-    """(doc_id, own): how many shingles of each text no other of ``texts`` has."""
+def _popularity(texts: DataFrame, words: int) -> DataFrame:
+    """(doc_id, popularity): in how many of ``texts`` the shingles of each text are found, summed up."""
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
@@ -148,10 +148,8 @@ def _own_shingles(texts: DataFrame, words: int) -> DataFrame:
 
     key = texts.schema["doc_id"].dataType.simpleString()
     shingles = texts.select("doc_id", "text").mapInArrow(explode, f"doc_id {key}, shingle long")
-    single = (shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("doc_id").alias("doc_id"))
-              .where("texts = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("own")))
-    return texts.select("doc_id").distinct().join(single, "doc_id", "left").select(
-        "doc_id", F.coalesce("own", F.lit(0)).alias("own"))
+    spread = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"))
+    return shingles.join(spread, "shingle").groupBy("doc_id").agg(F.sum("texts").alias("popularity"))
 
 
 def _possible_pairs(members: DataFrame, percent: int) -> DataFrame:
@@ -213,15 +211,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     groups = _groups(links)
 
     # Buckets whose members are in different groups after that: compare all with
-    # the one that has the fewest shingles of its own, the likely original.
+    # the likely original, the one whose shingles are the most common among them.
     open_ = stored(_still_split(in_bucket.where("members > 2").select("bucket", "doc_id", "n_shingles"), "bucket", groups),
                    "near-open")
     if not open_.isEmpty():
-        own = _own_shingles(texts.join(open_.select("doc_id").distinct(), "doc_id", "left_semi"), words)
-        with_own = open_.join(own, "doc_id")
-        originals = with_own.groupBy("bucket").agg(F.min(F.struct(
-            (F.col("own") / F.col("n_shingles")).alias("share"), "doc_id", "n_shingles")).alias("hub"))
-        pairs = (with_own.join(originals, "bucket").where("doc_id != hub.doc_id")
+        popularity = _popularity(texts.join(open_.select("doc_id").distinct(), "doc_id", "left_semi"), words)
+        ranked = open_.join(popularity, "doc_id")
+        best = ranked.groupBy("bucket").agg(F.min(F.struct(
+            (-F.col("popularity")).alias("order"), "doc_id", "n_shingles")).alias("hub"))
+        # The original need not be in every bucket: take the best that any member has met elsewhere.
+        met = ranked.join(best, "bucket").groupBy("doc_id").agg(F.min("hub").alias("hub"))
+        originals = ranked.join(met, "doc_id").groupBy("bucket").agg(F.min("hub").alias("hub"))
+        pairs = (ranked.join(originals, "bucket").where("doc_id != hub.doc_id")
                  .select(F.col("hub.doc_id").alias("a"), F.col("hub.n_shingles").alias("n_a"),
                          F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b")).distinct())
         compared = stored(_compared(pairs, texts, words), "near-compared")
