@@ -212,8 +212,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
 
     # Buckets whose members are in different groups after that: compare all with
     # the likely original, the one whose shingles are the most common among them.
-    open_ = stored(_still_split(in_bucket.where("members > 2").select("bucket", "doc_id", "n_shingles"), "bucket", groups),
-                   "near-open")
+    crowded = in_bucket.where("members > 2")
+    everyone = crowded.select("bucket", "doc_id", "n_shingles").unionByName(
+        crowded.select("bucket", "hub.doc_id", "hub.n_shingles").distinct())
+    open_ = stored(_still_split(everyone, "bucket", groups), "near-open")
     if not open_.isEmpty():
         popularity = _popularity(texts.join(open_.select("doc_id").distinct(), "doc_id", "left_semi"), words)
         ranked = open_.join(popularity, "doc_id")
