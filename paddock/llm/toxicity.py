@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over terms that tell toxic from harmless examples:
-words and word stems chosen by a likelihood-ratio test.  For each document the
+Texts are TF-IDF vectors over terms that mark toxic examples: words and word
+stems chosen by a likelihood-ratio test.  For each document the
 labelled examples of highest cosine are found exactly with a block-max
 inverted index: blocks of examples are visited in the order of the largest
 cosine that they could hold, until no block can improve the result.  The
@@ -28,17 +28,35 @@ STEMS = (4, 5)
 BLOCK = 64
 
 
-def terms_of(text: str | None, known=None) -> Counter:
+def terms_of(text: str | None, known: Vocabulary | None = None) -> Counter:
     """Counts of the words of a text and of their first characters (``abcd-``), all or those in ``known``."""
     words = Counter(WORD.findall((text or "").lower()))
     found: Counter = Counter()
     for word, count in words.items():
-        for term in (word, *(word[:n] + "-" for n in STEMS if len(word) >= n)):
-            if known is None or term in known:
-                found[term] += count
+        for term in _terms(word) if known is None else known.terms(word):
+            found[term] += count
     return found
 
 
+def _terms(word: str) -> tuple[str, ...]:
+    return word, *(word[:n] + "-" for n in STEMS if len(word) >= n)
+
+
+class Vocabulary:
+    """Known terms, with the ones of words seen before at hand."""
+
+    def __init__(self, terms, remembered: int = 500_000):
+        self._known, self._seen, self._most = frozenset(terms), {}, remembered
+
+    def terms(self, word: str) -> tuple[str, ...]:
+        hit = self._seen.get(word)
+        if hit is None:
+            if len(self._seen) >= self._most:
+                self._seen.clear()
+            hit = self._seen[word] = tuple(t for t in _terms(word) if t in self._known)
+        return hit
+
+
 def _count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents that hold each term, per task: (term, toxic, harmless)."""
     counts: dict[str, list[int]] = defaultdict(lambda: [0, 0])
@@ -52,8 +70,9 @@ def _count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def telling_terms(examples: DataFrame, least: float = 30.0, most: int = 1000) -> list[str]:
-    """The ``most`` terms whose presence depends most on the label of (text, toxic)
-    rows, by the likelihood-ratio statistic, if that is at least ``least``."""
+    """The ``most`` terms that mark toxic texts best, given (text, toxic) rows: at least
+    half of the texts with such a term are toxic, and its likelihood-ratio
+    statistic is ``least`` or more."""
     totals = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
     n1, n0 = totals.get(1, 0), totals.get(0, 0)
     if not n1 or not n0:
@@ -67,13 +86,13 @@ def telling_terms(examples: DataFrame, least: float = 30.0, most: int = 1000) ->
     a, b, n = F.col("a"), F.col("b"), n1 + n0
     ratio = 2 * (part(a, (a + b) * n1 / n) + part(b, (a + b) * n0 / n)
                  + part(n1 - a, (n - a - b) * n1 / n) + part(n0 - b, (n - a - b) * n0 / n))
-    chosen = counts.withColumn("ratio", ratio).where(F.col("ratio") >= least).orderBy(F.desc("ratio"), "term")
+    chosen = counts.withColumn("ratio", ratio).where((a >= b) & (F.col("ratio") >= least)).orderBy(F.desc("ratio"), "term")
     return [r["term"] for r in chosen.limit(most).collect()]
 
 
 def document_frequencies(docs: DataFrame, terms: list[str], text: str = "text") -> dict[str, int]:
     """How many rows of ``docs`` hold each of ``terms``, counted over all of them."""
-    known = frozenset(terms)
+    known = Vocabulary(terms)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
@@ -93,7 +112,7 @@ class ExampleIndex:
     def __init__(self, idf: dict[str, float], examples: list[tuple[int, int, dict[str, int]]], prior: float):
         """``examples``: (id, label, term counts); ``prior``: the score of a text without any known term."""
         self.numbers = {term: i for i, term in enumerate(idf)}
-        self.idf, self.prior = idf, prior
+        self.idf, self.prior, self.known = idf, prior, Vocabulary(idf)
         self.ids, self.labels = [e[0] for e in examples], np.array([e[1] for e in examples], dtype=float)
         postings: list[list[tuple[int, float]]] = [[] for _ in idf]
         for place, (_, _, counts) in enumerate(examples):
@@ -135,7 +154,7 @@ class ExampleIndex:
 
     def judge(self, text: str | None, k: int) -> tuple[float, list[dict]]:
         """The score of a text and the neighbours it rests on."""
-        near = self.nearest(terms_of(text, self.numbers), k)
+        near = self.nearest(terms_of(text, self.known), k)
         votes = sum(cosine * self.labels[place] for place, cosine in near)
         score = (votes + self.prior) / (sum(cosine for _, cosine in near) + 1)
         return score, [{"doc_id": self.ids[p], "cosine": c, "toxic": int(self.labels[p])} for p, c in near]
@@ -161,9 +180,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000,
     seen = document_frequencies(docs, terms, text) if terms else {}
     idf = {t: math.log((1 + rows) / (1 + seen.get(t, 0))) + 1 for t in terms}
 
+    known = Vocabulary(idf)
+
     @F.pandas_udf("map<string,int>")
     def known_terms(texts: pd.Series) -> pd.Series:
-        return pd.Series([dict(terms_of(t, idf)) for t in texts])
+        return pd.Series([dict(terms_of(t, known)) for t in texts])
 
     vectors = examples.select("id", "toxic", known_terms("text").alias("counts"))
     held = F.size("counts") > 0
