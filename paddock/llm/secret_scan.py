@@ -50,7 +50,8 @@ class RandomStringModel:
             lambda acc: acc["sum"])
 
 
-def train_model(samples: DataFrame, threshold: float = 12.0, smoothing: float = 0.5) -> RandomStringModel:
+def train_model(samples: DataFrame, threshold: float = 12.0, smoothing: float = 0.5,
+                backoff: float = 8.0) -> RandomStringModel:
     """Fit both models from (token, is_random) rows.
 
     Only the character-pair counts, at most 128 x 128 per label, reach the
@@ -69,11 +70,14 @@ def train_model(samples: DataFrame, threshold: float = 12.0, smoothing: float =
         counts[row["is_random"]][row["a"] * ASCII + row["b"]] = row["count"]
 
     def log_probabilities(table: list[int]) -> list[float]:
+        # Pairs that were never seen fall back on how common their second character is.
+        total = sum(table) + smoothing * alphabet
+        single = [(sum(table[b::ASCII]) + smoothing) / total for b in range(ASCII)]
         out = []
         for a in range(ASCII):
             row = table[a * ASCII:(a + 1) * ASCII]
-            total = sum(row) + smoothing * alphabet
-            out += [math.log((n + smoothing) / total) for n in row]
+            seen = sum(row) + backoff
+            out += [math.log((n + backoff * p) / seen) for n, p in zip(row, single)]
         return out
 
     ratios = [r - o for r, o in zip(log_probabilities(counts[True]), log_probabilities(counts[False]))]
