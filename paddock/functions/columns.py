@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 NO_VALUE = "\\N"
 
 # A race start time must be exactly HH:mm:ss with a valid clock reading.
-START_TIME_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+START_TIME_PATTERN = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 
 # A lap or session time: minutes, two-digit seconds and three-digit milliseconds.
-LAP_TIME_PATTERN = r"^([0-9]{1,3}):([0-9]{2})\.([0-9]{3})$"
+LAP_TIME_PATTERN = r"^([0-9]+):([0-9]{2})\.([0-9]{3})\z"
 
 
 def full_name(name: Column | str = "name") -> Column:
@@ -56,7 +56,7 @@ def lap_time_ms(text: Column | str) -> Column:
     with plain string functions (and ``try_cast``, so no cast can fail).
     """
     text = F.col(text) if isinstance(text, str) else text
-    minutes = F.substring_index(text, ":", 1).try_cast("int")
+    minutes = F.substring_index(text, ":", 1).try_cast("bigint")
     seconds = F.substring(F.substring_index(text, ":", -1), 1, 2).try_cast("int")
     millis = F.substring_index(text, ".", -1).try_cast("int")
     return F.when(text.rlike(LAP_TIME_PATTERN), minutes * 60000 + seconds * 1000 + millis)
@@ -68,8 +68,3 @@ def audit_stamp(at: dt.datetime | None = None) -> Column:
     if at is None:
         return F.current_timestamp()
     return F.lit(at).cast("timestamp")
-
-
-def rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename columns; names not present are ignored."""
-    return df.withColumnsRenamed(mapping)

@@ -58,6 +58,8 @@ def pagerank_over_places(entries: DataFrame, damping: float = 0.85, tol: float =
     races = _checkpointed(linked.join(nodes, "node").select("race", "node", "place", "out_weight")
                           .repartition("race"))
     n = nodes.count()
+    if n == 0:
+        return nodes.select("node", F.lit(0.0).alias("score"))
     behind = Window.partitionBy("race").orderBy(F.col("place").desc()).rangeBetween(
         Window.unboundedPreceding, -1)
 
@@ -81,6 +83,8 @@ def pagerank_over_places(entries: DataFrame, damping: float = 0.85, tol: float =
                       .select(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0])
             if change < tol:
                 break
+    else:
+        raise RuntimeError(f"PageRank did not settle within {max_iter} steps")
     return scores.select("node", "score")
 
 
@@ -142,4 +146,6 @@ def min_label_components(membership: DataFrame, max_rounds: int = 100) -> DataFr
         labels = updated.select("node", F.col("new_label").alias("label"))
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     return labels.select("node", F.col("label").alias("component"))

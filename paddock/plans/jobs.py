@@ -83,7 +83,7 @@ def run_into(spark: SparkSession, raw_root: str, target_root: str, layout: str =
     a failure stops the run with its error once the jobs in flight end.
     Returns (table_name, row_count) read back from every written table.
     """
-    at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    at = at or dt.datetime.now(dt.timezone.utc)
     done = ({t for t in ALL_TABLES if is_complete(spark, table_path(target_root, t))}
             if resume else set())
     rebuilt: set[str] = set()

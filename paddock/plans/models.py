@@ -25,7 +25,8 @@ from paddock.sources.feeds import RawFeeds
 
 
 def _prior_form(rows: DataFrame, who: str, prefix: str) -> DataFrame:
-    """Per (who, race): form over who's strictly earlier races (by date, race id).
+    """Per (who, race): form over who's races on strictly earlier dates.  Races
+    without a date are no part of any history and have none.
 
     Rows of one race are first folded into one line, so nothing from the
     race being predicted leaks into its own features.
@@ -35,13 +36,17 @@ def _prior_form(rows: DataFrame, who: str, prefix: str) -> DataFrame:
         F.count("position").alias("pos_n"),
         F.count(F.when(F.col("position").isNull(), True)).alias("dnf"),
         F.count(F.lit(1)).alias("n"))
-    before = (Window.partitionBy(who).orderBy(F.col("date").asc_nulls_first(), "raceId")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    return per_race.select(
-        who, "raceId",
-        F.coalesce(F.count(F.lit(1)).over(before), F.lit(0)).cast("double").alias(f"{prefix}_races"),
-        F.try_divide(F.sum("pos_sum").over(before), F.sum("pos_n").over(before)).alias(f"{prefix}_avg_pos"),
-        F.try_divide(F.sum("dnf").over(before), F.sum("n").over(before)).alias(f"{prefix}_dnf_rate"))
+    day = F.datediff("date", F.lit("1900-01-01").cast("date"))
+    before = Window.partitionBy(who).orderBy(day).rangeBetween(Window.unboundedPreceding, -1)
+
+    def earlier(column: str) -> Column:
+        dated = F.sum(F.when(F.col("date").isNotNull(), F.col(column))).over(before)
+        return F.when(F.col("date").isNotNull(), dated)
+
+    return per_race.withColumn("one", F.lit(1)).select(
+        who, "raceId", F.coalesce(earlier("one"), F.lit(0)).cast("double").alias(f"{prefix}_races"),
+        F.try_divide(earlier("pos_sum"), earlier("pos_n")).alias(f"{prefix}_avg_pos"),
+        F.try_divide(earlier("dnf"), earlier("n")).alias(f"{prefix}_dnf_rate"))
 
 
 def _with_history(raw: RawFeeds) -> DataFrame:
@@ -136,7 +141,9 @@ def lap_time_model(spark: SparkSession, raw_root: str, every: int = 10) -> DataF
             .join(nxt, ["raceId", "driverId", "lap"], "left")
             .join(medians, ["raceId", "driverId"], "left")
             .join(race_medians, "raceId", "left"))
-    base = F.coalesce("drv_median", "race_median", "ms")
+    # A race without any training lap takes the median over all training laps.
+    overall = train.agg(F.percentile_approx("ms", 0.5)).first()[0]
+    base = F.coalesce("drv_median", "race_median", F.lit(overall).cast("double"))
     data = _materialized(rows.select("raceId", "driverId", "lap", "ms", held_out.alias("held_out"),
                        F.coalesce("prev_ms", base).alias("prev_ms"),
                        F.coalesce("next_ms", base).alias("next_ms"),
