@@ -148,10 +148,12 @@ def test_permutation_is_one_to_one():
         assert sorted(mixing.permuted(index, np.full(count, count), np.full(count, 5, np.uint64))) == list(index)
 
 
-def test_secrets(spark, docs):
+def test_secrets(spark):
     random_string = "q8Zr4TxK0vLw7JpY2nBs6HdF"
     text = f"é token = \"abcdef12\" secret=ab AKIA{'Z' * 16} {'0f' * 12} {random_string} anordinarylongidentifier"
-    model = secret_scan.train_model(secret_scan.labelled_samples(docs))
+    prose = spark.createDataFrame([(i, " ".join(a + b + "ing" for b in WORDS)) for i, a in enumerate(WORDS)],
+                                  "doc_id long, text string")
+    model = secret_scan.train_model(secret_scan.labelled_samples(prose))
     found = secret_scan.find_secrets(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string"), model)
     rows = {r["doc_id"]: r for r in secret_scan.secret_report(found).collect()}
     assert (rows[1]["n_assign"], rows[1]["n_access"], rows[1]["n_hex"]) == (1, 1, 1)
