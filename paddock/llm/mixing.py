@@ -156,7 +156,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), limit: fl
              .select("shard", "source", (F.col("first") + F.col("offset")).alias("slot"),
                      _block_at(F.col("first") + F.col("offset"), "blocks", F.col("number") + seed).alias("block")))
     packed = _packed(sizes, block_words, seed).withColumnRenamed("source", "source_").withColumnRenamed("block", "block_")
-    pieces = (taken.join(packed, F.col("source").eqNullSafe(F.col("source_")) & (F.col("block") == F.col("block_")))
+    # Spark takes the slots for as small as the draws they unfold from, so it is told not to broadcast them.
+    pieces = (taken.hint("merge").join(packed, F.col("source").eqNullSafe(F.col("source_")) & (F.col("block") == F.col("block_")))
               .select("shard", "source", "slot", "doc_id", "start", "words"))
     table = spark.createDataFrame(list(zip(names, size, target)), "source string, source_size long, target double")
     return Mix(sizes, table, pieces)
