@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.graph import min_label_components
@@ -158,7 +158,7 @@ def _possible_pairs(members: DataFrame, percent: int) -> DataFrame:
     Two members share at most the smaller of their overlaps with the original,
     plus what they have in common outside it.  Most pairs have nothing in common
     there, and only those with large overlaps remain of them; the others are
-    found by the shingles that they share.
+    found by the rarest shingles that they share.
     """
     apart = ((F.col("x.original") == F.col("y.original")) & (F.col("x.doc_id") < F.col("y.doc_id"))
              & (F.col("x.component") != F.col("y.component")))
@@ -170,14 +170,16 @@ def _possible_pairs(members: DataFrame, percent: int) -> DataFrame:
               .select(*pair))
     outside = members.select("original", "doc_id", "n", "common", "component", F.explode("other").alias("shingle"))
     shared = (outside.groupBy("original", "shingle")
-              .agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high"))
-    outside = outside.join(shared.select("original", "shingle"), ["original", "shingle"], "left_semi")
-    x, y = outside.alias("x"), outside.alias("y")
-    meeting = (x.join(y, apart & (F.col("x.shingle") == F.col("y.shingle")))
-               .select(F.col("x.original"), *pair, overlap.alias("overlap"))
-               .groupBy("original", "a", "n_a", "b", "n_b", "overlap").agg(F.count(F.lit(1)).alias("more"))
-               .where(_similar(F.col("overlap") + F.col("more"), F.col("n_a"), F.col("n_b"), percent)))
-    return inside.unionByName(meeting.select("a", "n_a", "b", "n_b")).distinct()
+              .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("holders"))
+              .where("low != high").select("original", "shingle", "holders"))
+    # Rarest first; ``left`` counts a member's shingles from this one on.  Two members first meet at the rarest
+    # shingle that they share, and share no more than either has left there.
+    rarest_last = Window.partitionBy("original", "doc_id").orderBy(F.desc("holders"), F.desc("shingle"))
+    ranked = outside.join(shared, ["original", "shingle"]).withColumn("left", F.row_number().over(rarest_last))
+    enough = _similar(overlap + F.least("x.left", "y.left"), F.col("x.n"), F.col("y.n"), percent)
+    x, y = ranked.alias("x"), ranked.alias("y")
+    meeting = x.join(y, apart & (F.col("x.shingle") == F.col("y.shingle")) & enough).select(*pair)
+    return inside.unionByName(meeting).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id",
