@@ -88,7 +88,8 @@ def pagerank_over_places(entries: DataFrame, damping: float = 0.85, tol: float =
     return scores.select("node", "score")
 
 
-def plackett_luce(entries: DataFrame, iterations: int = 40, prior: float = 1.0) -> DataFrame:
+def plackett_luce(entries: DataFrame, prior: float = 1.0, tol: float = 1e-6, check_every: int = 5,
+                  max_iter: int = 2000) -> DataFrame:
     """Plackett-Luce strengths from race orderings by the MM algorithm.
 
     ``entries`` has (race, node, place).  Each race is a sequence of choices:
@@ -98,26 +99,46 @@ def plackett_luce(entries: DataFrame, iterations: int = 40, prior: float = 1.0)
     1 / (strength at or behind that place)), where wins_i counts i's races
     in which someone is placed behind i; the prior (a Gamma prior) keeps
     drivers who never beat anyone finite.  Both sums are range-frame
-    windows over the race-partitioned entries.  Returns (node, strength, races).
+    windows over the race-partitioned entries.  Every ``check_every`` updates
+    the strengths are scaled to the mean that they have at the optimum, which
+    is 1 plus (wins less places won) / (prior * nodes), so 1 without ties;
+    the fit ends when no strength has changed by more than the share ``tol``
+    since the last scaling.  Returns (node, strength, races).
     """
     rows = _race_entries(entries)
     totals = _checkpointed(rows.groupBy("node").agg(
         F.count(F.when(~F.col("is_last"), True)).alias("wins"),
         F.countDistinct("race").alias("races")))
+    shared_wins = rows.where(~F.col("is_last")).agg(F.sum(1 - 1 / F.col("at_place"))).first()[0] or 0.0
+    best_mean = 1 + shared_wins / (prior * max(1, totals.count()))
     gamma = _checkpointed(totals.select("node", F.lit(1.0).alias("gamma")))
     at_or_behind = Window.partitionBy("race").orderBy(F.col("place").desc()).rangeBetween(
         Window.unboundedPreceding, 0)
     up_to = Window.partitionBy("race").orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
-    for i in range(1, iterations + 1):
+
+    def update(gamma: DataFrame) -> DataFrame:
         pool = rows.join(gamma, "node").withColumn("pool", F.sum("gamma").over(at_or_behind))
         # One term per distinct place: each of the place's entries carries 1/at_place of it.
         term = F.when(~F.col("is_last"), 1.0 / (F.col("pool") * F.col("at_place"))).otherwise(0.0)
         exposure = (pool.withColumn("acc", F.sum(term).over(up_to))
                     .groupBy("node").agg(F.sum("acc").alias("acc")))
-        gamma = totals.join(exposure, "node").select(
+        return totals.join(exposure, "node").select(
             "node", ((prior + F.col("wins")) / (prior + F.col("acc"))).alias("gamma"))
-        if i % 5 == 0:
-            gamma = _checkpointed(gamma)
+
+    for _ in range(0, max_iter, check_every):
+        before = gamma.withColumnRenamed("gamma", "before")
+        for _ in range(check_every):
+            gamma = update(gamma)
+        gamma = _checkpointed(gamma)
+        mean = gamma.agg(F.avg("gamma")).first()[0]
+        if mean is None:  # no entries
+            break
+        gamma = gamma.withColumn("gamma", F.col("gamma") * (best_mean / mean))
+        change = gamma.join(before, "node").agg(F.max(F.abs(F.col("gamma") / F.col("before") - 1))).first()[0]
+        if change < tol:
+            break
+    else:
+        raise RuntimeError(f"Plackett-Luce strengths did not settle within {max_iter} steps")
     return totals.join(gamma, "node").select("node", F.col("gamma").alias("strength"), "races")
 
 

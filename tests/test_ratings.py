@@ -37,7 +37,7 @@ def brute_pagerank(entries, damping=0.85, tol=1e-12):
         score = new
 
 
-def brute_plackett_luce(entries, iterations=40, prior=1.0):
+def brute_plackett_luce(entries, iterations=3000, prior=1.0):
     races = {}
     for race, node, place in entries:
         races.setdefault(race, []).append((place, node))
@@ -72,12 +72,19 @@ def test_pagerank_matches_direct_power_iteration(spark):
 
 def test_plackett_luce_matches_direct_mm(spark):
     df = spark.createDataFrame(ENTRIES, "race INT, node BIGINT, place INT")
-    got = {r.node: r.strength for r in plackett_luce(df).collect()}
+    got = {r.node: r.strength for r in plackett_luce(df, tol=1e-11).collect()}
     want = brute_plackett_luce(ENTRIES)
     for node, strength in want.items():
         assert got[node] == pytest.approx(strength, rel=1e-9)
 
 
+def test_plackett_luce_reports_an_unfinished_fit_and_takes_no_entries(spark):
+    df = spark.createDataFrame(ENTRIES, "race INT, node BIGINT, place INT")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        plackett_luce(df, max_iter=5)
+    assert plackett_luce(df.limit(0)).collect() == []
+
+
 def test_components_on_a_chain(spark):
     # Made-up groups linking 1-2, 2-3 ... 7-8 (a long chain), plus 20-21 and a loner 30.
     rows = [(i, g) for g in range(1, 8) for i in (g, g + 1)] + [(20, 100), (21, 100), (30, 200)]
