@@ -193,27 +193,20 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 
 def season_points_pivot(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Per season, one row per driver with a points column per round (``round_1`` ...).
+    """Per season, one row per driver with ``points_by_round``, a map from round to points.
 
-    Rounds are the numeric ``round`` text of the race; a round the driver did
-    not score in (or did not enter) is NULL.  One column per round number
-    that occurs in the races table, in numeric order.
+    A whole-number round is written without leading zeros; any other round text
+    is a key as it stands, and races without a round share the key ``unknown``.
+    Points are NULL where none of the round's results has any.  A map holds the
+    rounds that a driver entered, so its size does not depend on other seasons.
     """
     raw = RawFeeds(spark, raw_root)
-    races = raw.races.select("raceId", F.col("year").alias("race_year"),
-                             F.expr("try_cast(round AS INT)").alias("round_no"))
-    rows = (distinct_rows(raw.results_full).join(races, "raceId")
-            .where(F.col("round_no").isNotNull()))
-    # The pivot columns are the round numbers that occur (a short list, at most
-    # the rounds of the longest season); listing them saves Spark a discovery pass.
-    rounds = sorted(r[0] for r in races.where(F.col("round_no").isNotNull())
-                    .select("round_no").distinct().collect())
-    if not rounds:
-        return rows.select("race_year", F.col("driverId").alias("driver_id")).distinct()
-    pivot = (rows.groupBy("race_year", "driverId").pivot("round_no", rounds)
-             .agg(F.sum(F.col("points").cast("double"))))
-    return pivot.select("race_year", F.col("driverId").alias("driver_id"),
-                        *[F.col(str(r)).alias(f"round_{r}") for r in rounds])
+    round_key = F.coalesce(F.expr("CAST(try_cast(round AS INT) AS STRING)"), "round", F.lit("unknown"))
+    races = raw.races.select("raceId", F.col("year").alias("race_year"), round_key.alias("round"))
+    per_round = (distinct_rows(raw.results_full).join(races, "raceId")
+                 .groupBy("race_year", "driverId", "round").agg(F.sum(F.col("points").cast("double")).alias("points")))
+    return (per_round.groupBy("race_year", F.col("driverId").alias("driver_id"))
+            .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("round", "points")))).alias("points_by_round")))
 
 
 def points_rollup(spark: SparkSession, raw_root: str) -> DataFrame:

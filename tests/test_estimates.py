@@ -102,16 +102,13 @@ def test_points_pivot_matches_direct_sums(spark, data_dir):
     want = {}
     for r in (results.join(races.select("raceId", "year", "round"), "raceId")
               .select("year", "driverId", "round", "points").collect()):
-        if r.round is None or not r.round.isdigit():
-            continue
-        key = (r.year, r.driverId, int(r.round))
+        name = "unknown" if r.round is None else str(int(r.round)) if r.round.isdigit() else r.round
+        key = (r.year, r.driverId, name)
         if r.points is not None:
-            want[key] = want.get(key, 0.0) + r.points
+            want[key] = (want.get(key) or 0.0) + r.points
         else:
             want.setdefault(key, None)
-    got = {}
-    for row in pivot.collect():
-        for c in pivot.columns[2:]:
-            if row[c] is not None:
-                got[(row.race_year, row.driver_id, int(c.removeprefix("round_")))] = row[c]
-    assert got == {k: pytest.approx(v) for k, v in want.items() if v is not None}
+    got = {(row.race_year, row.driver_id, name): points
+           for row in pivot.collect() for name, points in row.points_by_round.items()}
+    assert any(not name.isdigit() for _, _, name in got)
+    assert got == {k: v if v is None else pytest.approx(v) for k, v in want.items()}
