@@ -173,9 +173,11 @@ def _possible_pairs(members: DataFrame, percent: int) -> DataFrame:
               .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("holders"))
               .where("low != high").select("original", "shingle", "holders"))
     # Rarest first; ``left`` counts a member's shingles from this one on.  Two members first meet at the rarest
-    # shingle that they share, and share no more than either has left there.
+    # shingle that they share, and share no more than either has left there.  So a member's most common shingles,
+    # where too few are left for any partner, need no comparison.
     rarest_last = Window.partitionBy("original", "doc_id").orderBy(F.desc("holders"), F.desc("shingle"))
-    ranked = outside.join(shared, ["original", "shingle"]).withColumn("left", F.row_number().over(rarest_last))
+    ranked = (outside.join(shared, ["original", "shingle"]).withColumn("left", F.row_number().over(rarest_last))
+              .where(100 * (F.col("common") + F.col("left")) >= percent * F.col("n")))
     enough = _similar(overlap + F.least("x.left", "y.left"), F.col("x.n"), F.col("y.n"), percent)
     x, y = ranked.alias("x"), ranked.alias("y")
     meeting = x.join(y, apart & (F.col("x.shingle") == F.col("y.shingle")) & enough).select(*pair)
