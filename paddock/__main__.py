@@ -1,6 +1,6 @@
 """Command line: run the batch jobs from a raw folder into a target folder.
 
-    python -m paddock all --raw RAW --target TARGET [--layout text|parquet]
+    python -m paddock all --raw RAW --target TARGET [--layout text|parquet] [--overwrite]
     python -m paddock resume --raw RAW --target TARGET
     python -m paddock ingest circuits --raw RAW --target TARGET
     python -m paddock race-results --raw RAW --target TARGET
@@ -36,6 +36,8 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--raw", required=True)
         p.add_argument("--target", required=True)
         p.add_argument("--layout", default="parquet", choices=["parquet", "text"])
+        if name == "all":
+            p.add_argument("--overwrite", action="store_true", help="replace the tables of an earlier run")
     p = sub.add_parser("ingest")
     p.add_argument("feed", choices=sorted(BY_FEED))
     p.add_argument("--raw", required=True)
@@ -56,7 +58,8 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     target = args.target.rstrip("/")
     if args.command in ("all", "resume"):
         counts = jobs.run_into(spark, args.raw, target, layout=args.layout,
-                               resume=args.command == "resume")
+                               resume=args.command == "resume",
+                               overwrite=getattr(args, "overwrite", False))
         for row in counts.collect():
             print(f"{row.table_name}\t{row.row_count}")
     elif args.command == "ingest":

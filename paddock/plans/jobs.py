@@ -72,12 +72,13 @@ def _run_together(tasks: dict[str, object], workers: int) -> None:
 
 def run_into(spark: SparkSession, raw_root: str, target_root: str, layout: str = "parquet",
              resume: bool = False, at: dt.datetime | None = None,
-             parallel: int = 4) -> DataFrame:
+             parallel: int = 4, overwrite: bool = False) -> DataFrame:
     """Run the eleven jobs from ``raw_root`` into ``target_root``.
 
     With ``resume`` the run completes an earlier one that stopped part-way;
-    otherwise every table is written afresh (and the create-only qualifying
-    ingest fails if its table already exists).  Independent jobs -- the
+    otherwise every table is written afresh.  An existing table of the
+    create-only qualifying ingest then stops the run before anything is
+    written, unless ``overwrite`` is set.  Independent jobs -- the
     eight ingests, then the two standings -- are submitted together from up
     to ``parallel`` threads, so small tables do not leave the cluster idle;
     a failure stops the run with its error once the jobs in flight end.
@@ -87,11 +88,16 @@ def run_into(spark: SparkSession, raw_root: str, target_root: str, layout: str =
     done = ({t for t in ALL_TABLES if is_complete(spark, table_path(target_root, t))}
             if resume else set())
     rebuilt: set[str] = set()
+    if not (resume or overwrite):
+        for job in INGESTS:
+            path = table_path(target_root, job.table)
+            if job.mode == "errorifexists" and is_complete(spark, path):
+                raise AnalysisException(f"{path} already exists; nothing was written (overwrite=True replaces it)")
 
     processed_root = f"{target_root.rstrip('/')}/processed"
     ingests = {job.table: (lambda job=job: run_ingest(
         spark, raw_root, job.feed, processed_root, layout, at,
-        mode="overwrite" if resume else None)) for job in INGESTS if job.table not in done}
+        mode="overwrite" if resume or overwrite else None)) for job in INGESTS if job.table not in done}
     _run_together(ingests, parallel)
     rebuilt.update(ingests)
 

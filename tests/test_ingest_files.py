@@ -218,8 +218,11 @@ def test_races_reload_drops_missing_seasons(spark, raw_root, tmp_path):
 
 def test_second_full_run_stops_with_the_qualifying_error(spark, raw_root, run):
     target, _ = run
+    marker = f"{jobs.table_path(target, 'circuits')}/_SUCCESS"
+    written = os.stat(marker).st_mtime_ns
     with pytest.raises(AnalysisException):
         jobs.run_into(spark, raw_root, target, layout="text", at=AT)
+    assert os.stat(marker).st_mtime_ns == written
 
 
 def test_command_line_runs_jobs_one_by_one(spark, raw_root, tmp_path):
@@ -244,7 +247,7 @@ def test_command_line_full_run_and_resume(spark, raw_root, tmp_path, capsys):
     assert main(["all", "--raw", raw_root, "--target", target, "--layout", "text"], spark=spark) == 0
     first = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert first["final_results"] == "10" and len(first) == 11
-    assert main(["resume", "--raw", raw_root, "--target", target, "--layout", "text"],
-                spark=spark) == 0
-    again = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
-    assert again == first
+    for rerun in (["resume"], ["all", "--overwrite"]):
+        assert main([*rerun, "--raw", raw_root, "--target", target, "--layout", "text"], spark=spark) == 0
+        again = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+        assert again == first
