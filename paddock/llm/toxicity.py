@@ -1,23 +1,26 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over terms that mark toxic examples: words and word
-stems chosen by a likelihood-ratio test.  For each document the
-labelled examples of highest cosine are found exactly with a block-max
-inverted index: blocks of examples are visited in the order of the largest
-cosine that they could hold, until no block can improve the result.  The
-neighbours vote with their cosine as weight, and are returned as evidence.
+Texts are TF-IDF vectors over all words and word stems of the labelled
+examples; a term weighs more the more its presence depends on the label.  For
+each document the labelled examples of highest cosine are found exactly with a
+block-max inverted index: a block of examples is visited only if the largest
+cosine that it could hold may improve the result.  The neighbours vote with their cosine
+as weight, and are returned as evidence.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,147 +29,181 @@ from paddock.session import stored
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (4, 5)
 BLOCK = 64
+COLUMNS = 1024  # terms with the longest lists, kept as columns of a matrix
+TEXTS = 256  # texts compared at once
+ROUNDING = 1e-5  # more than the error of single-precision sums
 
 
-def terms_of(text: str | None, known: Vocabulary | None = None) -> Counter:
-    """Counts of the words of a text and of their first characters (``abcd-``), all or those in ``known``."""
-    words = Counter(WORD.findall((text or "").lower()))
-    found: Counter = Counter()
-    for word, count in words.items():
-        for term in _terms(word) if known is None else known.terms(word):
-            found[term] += count
-    return found
+def words_of(text: str | None) -> list[str]:
+    return WORD.findall((text or "").lower())
 
 
 def _terms(word: str) -> tuple[str, ...]:
+    """A word and its first characters (``abcd-``)."""
     return word, *(word[:n] + "-" for n in STEMS if len(word) >= n)
 
 
 class Vocabulary:
-    """Known terms, with the ones of words seen before at hand."""
+    """Numbers of known terms, with the ones of words seen before at hand."""
 
-    def __init__(self, terms, remembered: int = 500_000):
-        self._known, self._seen, self._most = frozenset(terms), {}, remembered
+    def __init__(self, terms: list[str], remembered: int = 500_000):
+        self._numbers, self._seen, self._most = {t: i for i, t in enumerate(terms)}, {}, remembered
 
-    def terms(self, word: str) -> tuple[str, ...]:
+    def __len__(self) -> int:
+        return len(self._numbers)
+
+    def numbers(self, word: str) -> tuple[int, ...]:
         hit = self._seen.get(word)
         if hit is None:
             if len(self._seen) >= self._most:
                 self._seen.clear()
-            hit = self._seen[word] = tuple(t for t in _terms(word) if t in self._known)
+            hit = self._seen[word] = tuple(self._numbers[t] for t in _terms(word) if t in self._numbers)
         return hit
 
+    def counts(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of a text's terms, ascending, and how often each occurs."""
+        words = Counter(words_of(text))
+        terms = [self.numbers(w) for w in words]
+        found = np.fromiter(chain.from_iterable(terms), dtype=np.int32)
+        times = np.repeat(np.fromiter(words.values(), dtype=np.int64), [len(t) for t in terms]) if terms else []
+        numbers, places = np.unique(found, return_inverse=True)
+        return numbers, np.bincount(places, times, len(numbers))
 
-def _count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents that hold each term, per task: (term, toxic, harmless)."""
-    counts: dict[str, list[int]] = defaultdict(lambda: [0, 0])
-    for batch in batches:
-        for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
-            for term in terms_of(text.as_py()):
-                counts[term][0 if toxic else 1] += 1
-    columns = list(zip(*counts.values())) or [(), ()]
-    yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), *[pa.array(c, pa.int64()) for c in columns]],
-                                     names=["term", "toxic", "harmless"])
-
-
-def telling_terms(examples: DataFrame, least: float = 30.0, most: int = 1000) -> list[str]:
-    """The ``most`` terms that mark toxic texts best, given (text, toxic) rows: at least
-    half of the texts with such a term are toxic, and its likelihood-ratio
-    statistic is ``least`` or more."""
-    totals = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
-    n1, n0 = totals.get(1, 0), totals.get(0, 0)
-    if not n1 or not n0:
-        return []
-    counts = (examples.select("text", "toxic").mapInArrow(_count_by_label, "term string, toxic long, harmless long")
-              .groupBy("term").agg(F.sum("toxic").alias("a"), F.sum("harmless").alias("b")))
-
-    def part(seen, expected):
-        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
 
-    a, b, n = F.col("a"), F.col("b"), n1 + n0
-    ratio = 2 * (part(a, (a + b) * n1 / n) + part(b, (a + b) * n0 / n)
-                 + part(n1 - a, (n - a - b) * n1 / n) + part(n0 - b, (n - a - b) * n0 / n))
-    chosen = counts.withColumn("ratio", ratio).where((a >= b) & (F.col("ratio") >= least)).orderBy(F.desc("ratio"), "term")
-    return [r["term"] for r in chosen.limit(most).collect()]
+def example_terms(examples: DataFrame) -> list[str]:
+    """Every term of the texts, in order."""
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words: set[str] = set()
+        for batch in batches:
+            for text in batch.column(0):
+                words.update(words_of(text.as_py()))
+        yield pa.RecordBatch.from_arrays([pa.array({t for w in words for t in _terms(w)}, pa.string())], names=["term"])
 
+    return sorted(examples.select("text").mapInArrow(collect, "term string").distinct().toArrow()["term"].to_pylist())
 
-def document_frequencies(docs: DataFrame, terms: list[str], text: str = "text") -> dict[str, int]:
-    """How many rows of ``docs`` hold each of ``terms``, counted over all of them."""
-    known = Vocabulary(terms)
 
+def document_frequencies(docs: DataFrame, known: Broadcast, text: str = "text") -> np.ndarray:
+    """How many rows of ``docs`` hold each known term, counted over all of them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
+        numbers_of = known.value.numbers
+        seen = np.zeros(len(known.value), dtype=np.int64)
         for batch in batches:
             for body in batch.column(0):
-                seen.update(terms_of(body.as_py(), known).keys())
-        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())],
-                                         names=["term", "rows"])
+                held = set(chain.from_iterable(map(numbers_of, set(words_of(body.as_py())))))
+                seen[np.fromiter(held, dtype=np.int64, count=len(held))] += 1
+        held = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array(seen[held])], names=["term", "rows"])
+
+    counted = (docs.select(docs[text]).mapInArrow(count, "term int, rows long")
+               .groupBy("term").agg(F.sum("rows").alias("rows")).toArrow())
+    rows = np.zeros(len(known.value), dtype=np.int64)
+    rows[counted["term"].to_numpy()] = counted["rows"].to_numpy()
+    return rows
 
-    counted = docs.select(docs[text]).mapInArrow(count, "term string, rows long")
-    return {r["term"]: r["n"] for r in counted.groupBy("term").agg(F.sum("rows").alias("n")).collect()}
+
+def label_dependence(toxic: np.ndarray, harmless: np.ndarray, n1: int, n0: int) -> np.ndarray:
+    """Likelihood-ratio statistic of terms held by so many of ``n1`` toxic and ``n0`` harmless texts."""
+    def part(seen, expected):
+        return seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
+
+    held, n = toxic + harmless, max(1, n1 + n0)
+    return 2 * (part(toxic, held * n1 / n) + part(harmless, held * n0 / n)
+                + part(n1 - toxic, (n - held) * n1 / n) + part(n0 - harmless, (n - held) * n0 / n))
 
 
 class ExampleIndex:
     """Block-max inverted index over the TF-IDF vectors of labelled examples."""
 
-    def __init__(self, idf: dict[str, float], examples: list[tuple[int, int, dict[str, int]]], prior: float):
-        """``examples``: (id, label, term counts); ``prior``: the score of a text without any known term."""
-        self.numbers = {term: i for i, term in enumerate(idf)}
-        self.idf, self.prior, self.known = idf, prior, Vocabulary(idf)
-        self.ids, self.labels = [e[0] for e in examples], np.array([e[1] for e in examples], dtype=float)
-        postings: list[list[tuple[int, float]]] = [[] for _ in idf]
-        for place, (_, _, counts) in enumerate(examples):
-            for number, weight in zip(*self.vector(counts)):
-                postings[number].append((place, weight))
-        blocks = -(-len(examples) // BLOCK)
-        self.places = [np.array([p for p, _ in rows], dtype=np.int64) for rows in postings]
-        self.weights = [np.array([w for _, w in rows]) for rows in postings]
-        self.starts = [np.searchsorted(p, np.arange(blocks + 1) * BLOCK) for p in self.places]
-        self.largest = np.zeros((len(idf), blocks))
-        for number, (places, weights) in enumerate(zip(self.places, self.weights)):
-            np.maximum.at(self.largest[number], places // BLOCK, weights)
-
-    def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    def __init__(self, known: Vocabulary, weights: np.ndarray, ids: list[int], labels: np.ndarray,
+                 places: np.ndarray, numbers: np.ndarray, counts: np.ndarray, lengths: np.ndarray, prior: float):
+        """The example at ``places[i]`` holds term ``numbers[i]`` ``counts[i]`` times; ``lengths`` are those of the
+        examples' vectors, and ``prior`` is the score of a text without any known term."""
+        self.known, self.weights, self.ids, self.labels = known, weights, ids, labels
+        self.lengths, self.prior = lengths, prior
+        order = np.argsort(numbers, kind="stable")
+        # The smallest types that hold all values: every executor gets a copy.
+        self.places = places.astype(np.min_scalar_type(len(ids)))[order]
+        self.counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))[order]
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(numbers, minlength=len(known)))])
+
+    @cached_property
+    def values(self) -> np.ndarray:
+        """The weight of every entry of the lists."""
+        values = np.log(self.counts, dtype=np.float32) + 1
+        values *= np.repeat(self.weights.astype(np.float32), np.diff(self.starts))
+        values /= self.lengths[self.places]
+        return values
+
+    @cached_property
+    def _columns(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Column of each term or -1, a matrix of the longest lists, and its maxima per block."""
+        longest = np.argsort(-np.diff(self.starts), kind="stable")[:COLUMNS]
+        column = np.full(len(self.known), -1, dtype=np.int32)
+        column[longest] = np.arange(len(longest))
+        matrix = np.zeros((-(-len(self.ids) // BLOCK) * BLOCK, len(longest)), dtype=np.float32)
+        for i, term in enumerate(longest):
+            here = slice(*self.starts[term:term + 2])
+            matrix[self.places[here], i] = self.values[here]
+        return column, matrix, matrix.reshape(-1, BLOCK, len(longest)).max(axis=1)
+
+    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Term numbers and weights, of length 1."""
-        weights = np.array([(1 + math.log(n)) * self.idf[t] for t, n in counts.items()])
-        return (np.array([self.numbers[t] for t in counts], dtype=np.int64),
-                weights / np.sqrt((weights ** 2).sum()) if len(weights) else weights)
-
-    def nearest(self, counts: dict[str, int], k: int) -> list[tuple[int, float]]:
-        """(place, cosine) of the ``k`` examples of highest positive cosine."""
-        numbers, weights = self.vector(counts)
-        if not len(numbers) or not self.ids:
-            return []
-        bounds = weights @ self.largest[numbers]
-        places, cosines = np.empty(0, dtype=np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(cosines) == k and bounds[block] <= cosines[-1]:
-                break
-            sums = np.zeros(BLOCK)
-            for number, weight in zip(numbers, weights):
-                here = slice(*self.starts[number][block:block + 2])
-                sums[self.places[number][here] - block * BLOCK] += weight * self.weights[number][here]
-            hits = np.flatnonzero(sums)
-            places, cosines = np.concatenate([places, hits + block * BLOCK]), np.concatenate([cosines, sums[hits]])
+        numbers, counts = self.known.counts(text)
+        weights = (1 + np.log(counts)) * self.weights[numbers]
+        return numbers, weights / np.sqrt((weights ** 2).sum()) if len(weights) else weights
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[list[tuple[int, float]]]:
+        """(place, cosine) of the ``k`` examples of highest positive cosine, for each vector."""
+        if not self.ids:
+            return [[] for _ in vectors]
+        column, matrix, largest = self._columns
+        asked = np.zeros((len(vectors), matrix.shape[1]), dtype=np.float32)
+        sums = np.zeros((len(vectors), len(matrix)), dtype=np.float32)
+        for i, (numbers, weights) in enumerate(vectors):
+            at = column[numbers]
+            asked[i, at[at >= 0]] = weights[at >= 0]
+            short = numbers[at < 0]
+            if len(short):
+                starts, ends = self.starts[short], self.starts[short + 1]
+                lists = [slice(a, b) for a, b in zip(starts.tolist(), ends.tolist())]
+                parts = np.concatenate([self.values[x] for x in lists]) * np.repeat(weights[at < 0], ends - starts)
+                sums[i] = np.bincount(np.concatenate([self.places[x] for x in lists]), parts, len(matrix))
+        bounds = asked @ largest.T + sums.reshape(len(vectors), -1, BLOCK).max(axis=2) + ROUNDING
+
+        def visit(wanted: np.ndarray) -> np.ndarray:
+            """Complete the sums of the wanted blocks; returns a cosine that ``k`` examples reach."""
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                rows, here = np.flatnonzero(wanted[:, block]), slice(block * BLOCK, (block + 1) * BLOCK)
+                sums[rows, here] += asked[rows] @ matrix[here].T
+            return np.partition(sums, -k, axis=1)[:, -k] if k <= len(matrix) else np.zeros(len(vectors))
+
+        first = np.arange(bounds.shape[1]) == bounds.argmax(axis=1)[:, None]
+        reached = visit(first)
+        reached = visit((bounds >= reached[:, None]) & ~first)
+        found = []
+        for row, least in zip(sums, reached):
+            places = np.flatnonzero(row >= max(least - ROUNDING, ROUNDING / 100))
+            cosines = row[places].astype(float).round(6)  # equal examples stay equal
             best = np.lexsort((places, -cosines))[:k]
-            places, cosines = places[best], cosines[best]
-        return list(zip(places.tolist(), cosines.tolist()))
+            found.append(list(zip(places[best].tolist(), cosines[best].tolist())))
+        return found
 
-    def judge(self, text: str | None, k: int) -> tuple[float, list[dict]]:
-        """The score of a text and the neighbours it rests on."""
-        near = self.nearest(terms_of(text, self.known), k)
-        votes = sum(cosine * self.labels[place] for place, cosine in near)
-        score = (votes + self.prior) / (sum(cosine for _, cosine in near) + 1)
-        return score, [{"doc_id": self.ids[p], "cosine": c, "toxic": int(self.labels[p])} for p, c in near]
+    def judge(self, texts: list[str | None], k: int) -> Iterator[tuple[float, list[dict]]]:
+        """The score of each text and the neighbours it rests on."""
+        for first in range(0, len(texts), TEXTS):
+            for near in self.nearest([self.vector(t) for t in texts[first:first + TEXTS]], k):
+                votes = sum(cosine * self.labels[place] for place, cosine in near)
+                score = (votes + self.prior) / (sum(cosine for _, cosine in near) + 1)
+                yield score, [{"doc_id": self.ids[p], "cosine": c, "toxic": int(self.labels[p])} for p, c in near]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, key: str = "doc_id",
                  text: str = "text", label: str = "toxic") -> ExampleIndex:
     """Index at most ``max_examples`` labelled documents, chosen by a hash of the id.
 
-    Terms are chosen on those examples; how rare a term is, is counted over
-    all of ``docs``.  Labels with a null id or value are left out, and of
-    repeated ids the larger label counts.
+    All their terms count; how rare a term is, is counted over all of
+    ``docs``.  Labels with a null id or value are left out, and of repeated
+    ids the larger label counts.
     """
     chosen = (labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
               .groupBy(F.col(key).alias("labelled_id")).agg(F.max(label).alias("toxic"))
@@ -175,23 +212,34 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000,
     # At most max_examples ids and labels, so this side always fits a broadcast.
     examples = stored(body.join(F.broadcast(chosen), F.col("id") == F.col("labelled_id"))
                       .select("id", "text", "toxic"), "toxicity-examples")
-    terms = telling_terms(examples)
-    rows = docs.count()
-    seen = document_frequencies(docs, terms, text) if terms else {}
-    idf = {t: math.log((1 + rows) / (1 + seen.get(t, 0))) + 1 for t in terms}
-
-    known = Vocabulary(idf)
-
-    @F.pandas_udf("map<string,int>")
-    def known_terms(texts: pd.Series) -> pd.Series:
-        return pd.Series([dict(terms_of(t, known)) for t in texts])
-
-    vectors = examples.select("id", "toxic", known_terms("text").alias("counts"))
-    held = F.size("counts") > 0
-    bare = vectors.where(~held).agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("rows")).first()
-    prior = ((bare["toxic"] or 0) + 0.1) / (bare["rows"] + 1)
-    return ExampleIndex(idf, [(r["id"], r["toxic"], r["counts"]) for r in
-                              vectors.where(held).orderBy("toxic", "id").collect()], prior)
+    vocabulary = Vocabulary(example_terms(examples))
+    known = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    rarity = np.log((1 + docs.count()) / (1 + document_frequencies(docs, known, text))) + 1
+
+    @F.pandas_udf("numbers array<int>, counts array<int>")
+    def counted(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([known.value.counts(t) for t in texts], columns=["numbers", "counts"])
+
+    table = examples.select("id", "toxic", counted("text").alias("terms")).select("id", "toxic", "terms.*").toArrow()
+    known.destroy()
+    ids, toxic = table["id"].to_numpy(), table["toxic"].to_numpy()
+    sizes = pc.list_value_length(table["numbers"]).to_numpy().astype(np.int64)
+    numbers, counts = (pc.list_flatten(table[c]).to_numpy() for c in ("numbers", "counts"))
+    del table
+    order = np.lexsort((ids, toxic))
+    bare, order = order[sizes[order] == 0], order[sizes[order] > 0]
+    place = np.zeros(len(ids), dtype=np.int32)
+    place[order] = np.arange(len(order))
+    places, n1 = np.repeat(place, sizes), int(toxic.sum())
+    in_toxic = np.bincount(numbers[np.repeat(toxic == 1, sizes)], minlength=len(vocabulary))
+    in_harmless = np.bincount(numbers, minlength=len(vocabulary)) - in_toxic
+    weights = rarity * (1 + label_dependence(in_toxic, in_harmless, n1, len(toxic) - n1))
+    values = (np.log(counts, dtype=np.float32) + 1) * weights.astype(np.float32)[numbers]
+    lengths = np.sqrt(np.bincount(places, values * values, len(order))).astype(np.float32)
+    del values
+    prior = (toxic[bare].sum() + 0.1) / (len(bare) + 1)
+    return ExampleIndex(vocabulary, weights, ids[order].tolist(), toxic[order].astype(float), places, numbers, counts,
+                        lengths, prior)
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, k: int = 9, key: str = "doc_id",
@@ -199,14 +247,14 @@ def score_toxicity(docs: DataFrame, index: ExampleIndex, k: int = 9, key: str =
     """(doc_id, score, evidence) per document; score is the estimated chance of being
     toxic and evidence the nearest examples with cosine and label.
 
-    Texts without any telling term, empty and null ones too, get the toxic
-    share of such examples and no evidence.
+    Texts without any term of the examples, empty and null ones too, get the
+    toxic share of such examples and no evidence.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     @F.pandas_udf("score double, evidence array<struct<doc_id:long,cosine:double,toxic:int>>")
     def judge(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.judge(t, k) for t in texts], columns=["score", "evidence"])
+        return pd.DataFrame(list(shared.value.judge(texts.tolist(), k)), columns=["score", "evidence"])
 
     return (docs.select(docs[key].alias("doc_id"), judge(docs[text]).alias("judged"))
             .select("doc_id", "judged.score", "judged.evidence"))

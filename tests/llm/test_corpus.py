@@ -182,6 +182,22 @@ def test_quality_and_toxicity_on_held_out_texts(spark):
     assert np.mean([(harm[i] >= 0.5) == t for i, _, t in held]) > 0.98
 
 
+def test_toxicity_uses_every_term_of_few_examples(spark):
+    # Made-up texts; so few examples that no single word proves anything.
+    rng = random.Random(5)
+    rows = [(i, " ".join(["nastyword" if i % 4 == 0 else "kindword", *rng.choices(WORDS, k=8)])) for i in range(24)]
+    docs = spark.createDataFrame([*rows, (24, "unseen")], "doc_id long, text string")
+    known = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(16)], "doc_id long, toxic int")
+    index = toxicity.fit_toxicity(docs, known)
+    judged = {r["doc_id"]: r for r in toxicity.score_toxicity(docs, index, k=3).collect()}
+    assert all(len(judged[i]["evidence"]) == 3 for i in range(24)) and judged[24]["evidence"] == []
+    assert min(judged[i]["score"] for i in (16, 20)) > max(judged[i]["score"] for i in range(16, 24) if i % 4)
+    vectors = [dict(zip(*(part.tolist() for part in index.vector(text)))) for _, text in rows]
+    for i, vector in enumerate(vectors):
+        cosines = sorted((sum(w * vectors[j].get(t, 0) for t, w in vector.items()) for j in range(16)), reverse=True)
+        assert [e["cosine"] for e in judged[i]["evidence"]] == pytest.approx(cosines[:3], abs=1e-5)
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(0)
     points = rng.normal(size=(3000, 8))
