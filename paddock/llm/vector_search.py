@@ -8,7 +8,9 @@ How far neighbours stray from a query's projection is measured on a bounded
 sample, and the number of cells follows the number of vectors.
 
 Vectors that meet in a cell are compared in blocks, so neither a crowded cell
-nor many queries end up in one task.
+nor many queries end up in one task.  Queries that met too few vectors search again
+in coarser cells, which ignore half of the projections each time, and in the
+end among all vectors.
 """
 
 from __future__ import annotations
@@ -120,15 +122,38 @@ def nearest_neighbours(rows: DataFrame, is_query, k: int = 10, share: float = 0.
         stacked = np.stack(values.to_numpy())
         return pd.Series(list(np.stack([hashing.cells(stacked, t) for t in range(tables)], axis=1)))
 
-    @F.pandas_udf("array<struct<table:int,cell:long>>")
-    def probes_of(values: pd.Series) -> pd.Series:
-        return pd.Series([[{"table": t, "cell": int(c)} for t in range(tables)
-                           for c in hashing.probes(v, t, per_table)] for v in values])
-
     placed = vectors.select("vec_id", "vector", F.posexplode(cells_of("vector")).alias("table", "cell"))
-    asked = (vectors.where(is_query(F.col("vec_id")))
-             .select("vec_id", "vector", F.explode(probes_of("vector")).alias("probe"))
-             .select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), "probe.table", "probe.cell"))
+
+    def search(queries: DataFrame, depth: int) -> DataFrame:
+        """The nearest vectors in cells by the first ``depth`` projections; without any, one table holds all."""
+        cells, used = SLOTS ** depth, tables if depth else 1
+
+        @F.pandas_udf("array<struct<table:int,cell:long>>")
+        def probes_of(values: pd.Series) -> pd.Series:
+            return pd.Series([[{"table": t, "cell": int(c)} for t in range(used)
+                               for c in np.unique(hashing.probes(v, t, per_table) % cells)] for v in values])
+
+        asked = (queries.select("vec_id", "vector", F.explode(probes_of("vector")).alias("probe"))
+                 .select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), "probe.table", "probe.cell"))
+        rows = placed.where(F.col("table") < used).withColumn("cell", F.col("cell") % cells)
+        return _compare_in_cells(rows, asked, k, block_rows, block_queries)
+
+    queries, depth = vectors.where(is_query(F.col("vec_id"))), hashing.projections[0].shape[1]
+    found = search(queries, depth)
+    while depth:
+        found = stored(found, "neighbours")
+        served = found.groupBy(F.col("query_id").alias("vec_id")).count().where(F.col("count") >= min(k, total - 1))
+        queries = stored(queries.join(served, "vec_id", "left_anti"), "queries-left")
+        if queries.isEmpty():
+            break
+        depth //= 2
+        kept = found.join(queries.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti")
+        found = kept.unionByName(search(queries, depth))
+    return found
+
+
+def _compare_in_cells(placed: DataFrame, asked: DataFrame, k: int, block_rows: int, block_queries: int) -> DataFrame:
+    """The ``k`` nearest rows of ``placed`` for each query, among those that share a cell with it."""
 
     def blocks(side: DataFrame, size: int, name: str) -> DataFrame:
         return side.groupBy("table", "cell").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias(name))
@@ -161,7 +186,7 @@ def nearest_neighbours(rows: DataFrame, is_query, k: int = 10, share: float = 0.
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     group = ["table", "cell", "row_block", "query_block"]
-    id_type = vectors.schema["vec_id"].dataType.simpleString()
+    id_type = placed.schema["vec_id"].dataType.simpleString()
     found = (stored_side.select(*group, "vec_id", "vector").groupBy(*group)
              .cogroup(query_side.select(*group, "query_id", "query").groupBy(*group))
              .applyInPandas(compare, f"query_id {id_type}, vec_id {id_type}, score double"))

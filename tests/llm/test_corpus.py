@@ -211,3 +211,14 @@ def test_nearest_neighbours(spark):
         distance[query] = np.inf
         hits += len(set(np.argsort(distance)[:10]) & {r["vec_id"] for r in found if r["query_id"] == query})
     assert len(found) == 300 and hits >= 0.9 * 300
+
+
+def test_isolated_vectors_find_neighbours_too(spark):
+    rng = np.random.default_rng(1)
+    points = rng.normal(size=(30, 8))[np.arange(3000) % 30] + rng.normal(size=(3000, 8)) * 1e-4
+    alone = np.arange(0, 3000, 300)
+    points[alone] = rng.normal(size=(len(alone), 8)) * 4
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest_neighbours(table, lambda i: i % 100 == 0, rows_per_cell=20).collect()
+    ranks = {query: sorted(r["rank"] for r in found if r["query_id"] == query) for query in range(0, 3000, 100)}
+    assert all(r == list(range(1, 11)) for r in ranks.values())
