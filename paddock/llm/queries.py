@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import (exact_dedup, mixing, near_dedup, quality, secret_scan, sharding, tokenization, toxicity,
-                         vector_search)
+from paddock.llm import (centroids, exact_dedup, mixing, near_dedup, personal_data, quality, secret_scan, sharding,
+                         tokenization, toxicity, vector_codes, vector_search)
 from paddock.llm.common import documents
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -76,3 +76,20 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score_toxicity(docs, index).select(
         "doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def compressed_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as eight codebook indexes, with the error that this makes."""
+    return vector_codes.compress_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def clustered_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding and its distance to the centroid."""
+    return centroids.cluster_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document."""
+    docs = documents(spark, root)
+    model = personal_data.fit_trees(personal_data.labelled_samples(docs))
+    return personal_data.personal_data_report(personal_data.find_personal_data(docs, model))
