@@ -56,6 +56,13 @@ DECLARED = {
 
 FEED_NAMES = tuple(DECLARED)
 
+# Timing-partner feeds that some analyses use; the batch run does not ingest them.
+PARTNER_FEEDS = {
+    "race_layouts": "raceId BIGINT, lengthKm DOUBLE",
+    "tyre_sets": ("raceId BIGINT, driverId BIGINT, firstLap INT, compound STRING, ageLaps INT, "
+                  "reason STRING"),
+}
+
 
 def declared_schema(feed: str) -> StructType:
     """The declared schema of ``feed`` as a StructType."""
@@ -82,10 +89,12 @@ TEXT_LAYOUT = {
     "pit_stops": Delivery("pit_stops.json", "json", multi_line=True),
     "lap_times": Delivery("lap_times", "csv"),
     "qualifying": Delivery("qualifying", "json", multi_line=True),
+    "race_layouts": Delivery("race_layouts.csv", "csv", header=True),
+    "tyre_sets": Delivery("tyre_sets.csv", "csv", header=True),
 }
 
 # One Parquet file (or folder) per feed, raw column names kept.
-PARQUET_LAYOUT = {name: Delivery(f"{name}.parquet", "parquet") for name in FEED_NAMES}
+PARQUET_LAYOUT = {name: Delivery(f"{name}.parquet", "parquet") for name in (*FEED_NAMES, *PARTNER_FEEDS)}
 
 LAYOUTS = {"text": TEXT_LAYOUT, "parquet": PARQUET_LAYOUT}
 
@@ -100,7 +109,7 @@ def read_feed(spark: SparkSession, raw_root: str, feed: str, layout: str = "parq
     """Read one raw feed with its declared schema (or ``schema`` if given)."""
     delivery = LAYOUTS[layout][feed]
     path = feed_path(raw_root, feed, layout)
-    schema = schema if schema is not None else DECLARED[feed]
+    schema = schema if schema is not None else (DECLARED | PARTNER_FEEDS)[feed]
     if delivery.fmt == "csv":
         return files.read_csv(spark, path, schema, header=delivery.header)
     if delivery.fmt == "json":
@@ -162,6 +171,14 @@ class RawFeeds:
     def lap_times(self) -> DataFrame:
         return self.read("lap_times")
 
+    @cached_property
+    def race_layouts(self) -> DataFrame:
+        return self.read("race_layouts")
+
+    @cached_property
+    def tyre_sets(self) -> DataFrame:
+        return self.read("tyre_sets")
+
 
 def schema_report(declared: StructType, found: StructType, feed: str) -> list[tuple]:
     """(feed, column, declared_type, found_type, status) for the union of columns."""

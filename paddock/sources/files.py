@@ -41,16 +41,14 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     """Write a Parquet table.
 
     ``mode="overwrite"`` replaces the whole table; with ``partition_by`` the
-    rows are first hash-partitioned by the partition columns and the
-    overwrite is static, so partitions missing from ``df`` disappear.  Use
-    it for tables whose partitions are few and modest (seasons), not for
-    partitioning a fact table by a skewed key.
+    rows are first gathered by the partition columns and the overwrite is
+    static, so partitions missing from ``df`` disappear.
     ``mode="errorifexists"`` refuses an existing target without writing.
     """
     if partition_by:
-        # One task per partition value, so each value gets one file instead
-        # of one file per input task.
-        df = df.repartition(*partition_by)
+        # Gathers each partition value's rows, so that it gets few files, but
+        # lets adaptive execution split a large one over several tasks.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")

@@ -13,7 +13,7 @@ import pytest
 from paddock.session import build_session
 
 FEEDS = ("circuits", "races", "constructors", "drivers", "results", "qualifying",
-         "pit_stops", "lap_times")
+         "pit_stops", "lap_times", "race_layouts", "tyre_sets")
 
 
 @pytest.fixture(scope="session")

@@ -192,11 +192,9 @@ def test_second_run_refuses_qualifying(spark, raw_root, run):
 def test_resume_rebuilds_partial_tables(spark, raw_root, tmp_path):
     target = str(tmp_path / "stopped")
     run_ingest(spark, raw_root, "circuits", f"{target}/processed", layout="text")
-    # A results table left half-written by the stopped run: stray rows, no commit marker.
+    # A results table left half-written by the stopped run: stray rows, no build record.
     (spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
      .parquet(jobs.table_path(target, "results")))
-    assert jobs.is_complete(spark, jobs.table_path(target, "circuits"))
-    assert not jobs.is_complete(spark, jobs.table_path(target, "results"))
     counts = jobs.run_into(spark, raw_root, target, layout="text", resume=True)
     got = {r.table_name: r.row_count for r in counts.collect()}
     assert got["results"] == 14 and got["final_results"] == 10 and got["qualifying"] == 3

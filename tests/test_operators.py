@@ -8,7 +8,8 @@ import statistics
 import pytest
 
 from paddock.operators.ranking import rank_by_value
-from paddock.operators.running import exact_median, previous_value, running_sum
+from paddock.operators.running import (consecutive_runs, exact_median, latest_event, minimum_before, previous_value,
+                                       running_sum)
 
 
 def test_running_sum_across_chunks(spark):
@@ -54,3 +55,21 @@ def test_previous_value_across_chunks_and_gaps(spark):
         earlier = [(l2, v) for g2, l2, v in rows if g2 == g and l2 < lap]
         want[(g, lap)] = max(earlier)[1] if earlier else None
     assert got == want
+
+
+def test_chunked_running_operators_match_plain_loops(spark):
+    rng = random.Random(8)
+    rows = [(g, i, rng.randint(0, 50)) for g in (1, 2, 3) for i in sorted(rng.sample(range(60), 35))]
+    events = [(g, i, f"e{g}.{i}") for g in (1, 2) for i in rng.sample(range(60), 6)]
+    df = spark.createDataFrame(rows, "g int, i int, v int").repartition(3)
+    marks = spark.createDataFrame(events, "g int, i int, what string")
+    out = latest_event(df, marks, ["g"], "i", "what", "event", chunk=4)
+    out = minimum_before(out, ["g"], "i", "v", "low", chunk=4)
+    got = {(r.g, r.i): r for r in consecutive_runs(out, ["g"], "i", "run", chunk=4).collect()}
+    assert len(got) == len(rows)
+    run = {}
+    for g, i, v in rows:
+        run[g] = run.get(g, 0) + ((g, i - 1) not in got)
+        event = max((e for e in events if e[0] == g and e[1] <= i), key=lambda e: e[1], default=(0, 0, None))
+        low = min((w for h, j, w in rows if h == g and j < i), default=None)
+        assert (got[g, i].v, got[g, i].event, got[g, i].low, got[g, i].run) == (v, event[2], low, run[g])
