@@ -49,8 +49,8 @@ def race_start(date: Column | str = "date", time: Column | str = "time") -> Colu
 
 
 def lap_time_ms(text: Column | str) -> Column:
-    """Milliseconds of an ``M:SS.mmm`` text as INT; NULL for the no-value
-    marker, empty, NULL or any other text.
+    """Milliseconds of an ``M:SS.mmm`` text as BIGINT; NULL for the no-value
+    marker, empty, NULL or any other text, and for minutes beyond its range.
 
     One regular-expression test validates the shape; the parts are then cut
     with plain string functions (and ``try_cast``, so no cast can fail).
@@ -59,7 +59,7 @@ def lap_time_ms(text: Column | str) -> Column:
     minutes = F.substring_index(text, ":", 1).try_cast("bigint")
     seconds = F.substring(F.substring_index(text, ":", -1), 1, 2).try_cast("int")
     millis = F.substring_index(text, ".", -1).try_cast("int")
-    return F.when(text.rlike(LAP_TIME_PATTERN), minutes * 60000 + seconds * 1000 + millis)
+    return F.when(text.rlike(LAP_TIME_PATTERN), F.try_add(F.try_multiply(minutes, F.lit(60000)), seconds * 1000 + millis))
 
 
 def audit_stamp(at: dt.datetime | None = None) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import NO_VALUE, full_name
 from paddock.operators.dedup import distinct_rows
-from paddock.operators.ranking import rank_by_value, rank_within
+from paddock.operators.ranking import rank_by_value
 from paddock.sources.feeds import RawFeeds
 
 
@@ -131,8 +131,8 @@ def driver_circuit_wins(spark: SparkSession, raw_root: str) -> DataFrame:
     wins = (known_results(raw).where(F.col("position") == 1)
             .groupBy(F.col("race_circuit").alias("circuit_id"), F.col("driverId").alias("driver_id"))
             .agg(F.count(F.lit(1)).alias("wins")))
-    ranked = rank_within(wins, ["circuit_id"], [F.col("wins").desc()], name="circuit_rank")
-    return ranked.withColumn("circuit_rank", F.col("circuit_rank").cast("int"))
+    return rank_by_value(wins, "wins", descending=True, name="circuit_rank", within=["circuit_id"]).select(
+        *wins.columns, "circuit_rank")
 
 
 def constructor_lineups(spark: SparkSession, raw_root: str) -> DataFrame:

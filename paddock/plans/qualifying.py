@@ -11,10 +11,11 @@ from paddock.sources.feeds import RawFeeds
 
 
 def session_times(raw: RawFeeds) -> DataFrame:
-    """One row per valid session time: (raceId, driverId, session number 1-3, ms)."""
+    """One row per valid session time: (raceId, driverId, session number 1-3, ms).
+    A time beyond the range of INT milliseconds (24 days) is not valid."""
     quali = distinct_rows(raw.qualifying)
     sessions = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("session_no"), lap_time_ms(f"q{i}").alias("ms"))
+        F.struct(F.lit(i).alias("session_no"), lap_time_ms(f"q{i}").try_cast("int").alias("ms"))
         for i in (1, 2, 3)]))
     return (quali.select("raceId", "driverId", sessions.alias("s"))
             .select("raceId", "driverId", "s.session_no", "s.ms")

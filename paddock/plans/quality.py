@@ -47,15 +47,21 @@ def result_verdicts(raw: RawFeeds) -> DataFrame:
 
 
 def validate_results_job(spark: SparkSession, raw_root: str, target_root: str) -> DataFrame:
-    """Write passing rows to ``processed/results`` and failing rows with their
-    reason to ``quarantine/results``; return the count per reason."""
+    """Write passing rows to ``processed/results``, failing rows with their reason
+    to ``quarantine/results`` and the number of rows per reason (NULL for
+    passing rows) to ``quarantine/results_report``; return that report."""
     verdicts = result_verdicts(RawFeeds(spark, raw_root))
     target_root = target_root.rstrip("/")
     files.write_parquet(shape_results(verdicts.where(F.col("reason").isNull())),
                         f"{target_root}/processed/results")
     files.write_parquet(verdicts.where(F.col("reason").isNotNull()),
                         f"{target_root}/quarantine/results")
-    return verdicts.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+    passed = (files.read_parquet(spark, f"{target_root}/processed/results")
+              .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(None).cast("string").alias("reason"), "rows"))
+    failed = (files.read_parquet(spark, f"{target_root}/quarantine/results")
+              .groupBy("reason").agg(F.count(F.lit(1)).alias("rows")))
+    files.write_parquet(passed.unionByName(failed), f"{target_root}/quarantine/results_report")
+    return files.read_parquet(spark, f"{target_root}/quarantine/results_report")
 
 
 def validate_results(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -6,9 +6,9 @@ change splits a driver), repeated and corrected rows all counted.  The
 ``*_by_id`` variants work from the deduplicated results feed and group by
 ids instead.
 
-Every ranking aggregates first (partial, map-side) and only then ranks
-inside a season, so a ranking window holds one row per competitor of a
-season, never raw result rows.
+Every ranking aggregates first (partial, map-side).  Ranks inside a season
+then come from a histogram of its distinct (points, wins), so no task holds a
+whole season.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import full_name
 from paddock.operators.dedup import distinct_rows
-from paddock.operators.ranking import rank_by_value, rank_within
+from paddock.operators.ranking import rank_by_value
 from paddock.plans.results import read_final_results, write_race_results
-from paddock.session import checkpoint_root, new_work_dir
+from paddock.session import checkpoint_root, new_work_dir, stored
 from paddock.sources import files
 from paddock.sources.feeds import RawFeeds
 
@@ -29,9 +29,15 @@ def standings(final_results: DataFrame, keys: list[str]) -> DataFrame:
     totals = final_results.groupBy(*keys).agg(
         F.sum("points").alias("total_points"),
         F.count(F.when(F.col("position") == 1, True)).alias("wins"))
-    order = [F.col("total_points").desc_nulls_last(), F.col("wins").desc()]
-    return rank_within(totals, ["race_year"], order).withColumn(
-        "rank", F.col("rank").cast("int"))
+    return ranked_in_season(totals, "total_points")
+
+
+def ranked_in_season(totals: DataFrame, points: str) -> DataFrame:
+    """``totals`` with each row's ``rank`` in its season by ``points``, then wins;
+    missing points come last."""
+    totals = stored(totals, "season-totals").withColumn("_order", F.coalesce(points, F.lit(float("-inf"))))
+    return (rank_by_value(totals, ["_order", "wins"], descending=True, name="rank", within=["race_year"])
+            .select(*[c for c in totals.columns if c != "_order"], "rank"))
 
 
 DRIVER_KEYS = ["race_year", "driver_name", "driver_nationality", "team"]
@@ -74,9 +80,7 @@ def standings_by_id(rows: DataFrame, key: str, with_starts: bool) -> DataFrame:
     if with_starts:
         aggs.append(F.countDistinct("raceId").alias("starts"))
     totals = rows.groupBy("race_year", key).agg(*aggs)
-    ranked = rank_within(totals, ["race_year"],
-                         [F.col("points").desc_nulls_last(), F.col("wins").desc()])
-    return ranked.withColumn("rank", F.col("rank").cast("int"))
+    return ranked_in_season(totals, "points")
 
 
 def driver_standings_by_id(spark: SparkSession, raw_root: str) -> DataFrame:
