@@ -1,11 +1,14 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over all words and word stems of the labelled
-examples; a term weighs more the more its presence depends on the label.  For
+Texts are TF-IDF vectors over words and word stems.  A term's weight grows with
+how much more its presence depends on the label of the examples than chance
+explains; the others, by far the most, weigh nothing.  For
 each document the labelled examples of highest cosine are found exactly with a
 block-max inverted index: a block of examples is visited only if the largest
-cosine that it could hold may improve the result.  The neighbours vote with their cosine
-as weight, and are returned as evidence.
+cosine that it could hold may improve the result.  The neighbours vote with
+their cosine as weight, and are returned as evidence.  Votes become
+probabilities by a logistic curve, fitted to labelled examples that are judged
+by all examples but themselves.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.session import stored
@@ -32,6 +35,7 @@ BLOCK = 64
 COLUMNS = 1024  # terms with the longest lists, kept as columns of a matrix
 TEXTS = 256  # texts compared at once
 ROUNDING = 1e-5  # more than the error of single-precision sums
+CHANCE = 6.63  # the statistic that one in a hundred terms exceeds without depending on the label
 
 
 def words_of(text: str | None) -> list[str]:
@@ -70,16 +74,36 @@ class Vocabulary:
         return numbers, np.bincount(places, times, len(numbers))
 
 
-def example_terms(examples: DataFrame) -> list[str]:
-    """Every term of the texts, in order."""
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: set[str] = set()
+def label_dependence(toxic: Column, harmless: Column, n1: int, n0: int) -> Column:
+    """Likelihood-ratio statistic of a term held by so many of ``n1`` toxic and ``n0`` harmless texts."""
+    def part(seen: Column, expected: Column) -> Column:
+        return F.when(seen > 0, seen * F.ln(seen / expected)).otherwise(0.0)
+
+    held, n = toxic + harmless, max(1, n1 + n0)
+    return 2 * (part(toxic, held * n1 / n) + part(harmless, held * n0 / n)
+                + part(n1 - toxic, (n - held) * n1 / n) + part(n0 - harmless, (n - held) * n0 / n))
+
+
+def telling_terms(examples: DataFrame) -> dict[str, float]:
+    """The terms whose presence depends on the label, with how far their statistic exceeds chance.
+
+    Terms are counted on the executors; only the telling ones reach the driver.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch.column(0):
-                words.update(words_of(text.as_py()))
-        yield pa.RecordBatch.from_arrays([pa.array({t for w in words for t in _terms(w)}, pa.string())], names=["term"])
+            seen = Counter()
+            for text, toxic in zip(batch.column(0), batch.column(1)):
+                seen.update((t, toxic.as_py()) for t in {t for w in set(words_of(text.as_py())) for t in _terms(w)})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([t for t, _ in seen], pa.string()), pa.array([x for _, x in seen], pa.int32()),
+                 pa.array(seen.values(), pa.int64())], names=["term", "toxic", "texts"])
 
-    return sorted(examples.select("text").mapInArrow(collect, "term string").distinct().toArrow()["term"].to_pylist())
+    sizes = dict(examples.groupBy("toxic").count().collect())
+    n1, n0 = sizes.get(1, 0), sizes.get(0, 0)
+    counted = (examples.select("text", F.col("toxic").cast("int")).mapInArrow(count, "term string, toxic int, texts long")
+               .groupBy("term").agg(F.sum(F.col("texts") * F.col("toxic")).alias("a"), F.sum("texts").alias("n")))
+    dependence = label_dependence(F.col("a"), F.col("n") - F.col("a"), n1, n0)
+    return dict(counted.select("term", (dependence - CHANCE).alias("excess")).where("excess > 0").collect())
 
 
 def document_frequencies(docs: DataFrame, known: Broadcast, text: str = "text") -> np.ndarray:
@@ -101,25 +125,39 @@ def document_frequencies(docs: DataFrame, known: Broadcast, text: str = "text")
     return rows
 
 
-def label_dependence(toxic: np.ndarray, harmless: np.ndarray, n1: int, n0: int) -> np.ndarray:
-    """Likelihood-ratio statistic of terms held by so many of ``n1`` toxic and ``n0`` harmless texts."""
-    def part(seen, expected):
-        return seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
+def log_odds(share):
+    share = np.clip(share, 1e-3, 1 - 1e-3)
+    return np.log(share / (1 - share))
 
-    held, n = toxic + harmless, max(1, n1 + n0)
-    return 2 * (part(toxic, held * n1 / n) + part(harmless, held * n0 / n)
-                + part(n1 - toxic, (n - held) * n1 / n) + part(n0 - harmless, (n - held) * n0 / n))
+
+def calibrated_curve(shares: np.ndarray, toxic: np.ndarray, penalty: float = 1.0) -> tuple[float, float]:
+    """Slope and offset of the logistic curve from the votes' log-odds to the label.
+
+    The penalty holds the curve near the votes themselves where there are few
+    examples.
+    """
+    x = np.stack([log_odds(shares), np.ones(len(shares))], axis=1)
+    start = np.array([1.0, 0.0])
+    curve = start.copy()
+    for _ in range(50):  # Newton's steps, none longer than 1
+        p = 1 / (1 + np.exp(-x @ curve))
+        slope = x.T @ (p - toxic) + penalty * (curve - start)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty * np.eye(2), slope)
+        curve -= step / max(1.0, np.abs(step).max())
+    return float(max(curve[0], 0.0)), float(curve[1])
 
 
 class ExampleIndex:
     """Block-max inverted index over the TF-IDF vectors of labelled examples."""
 
     def __init__(self, known: Vocabulary, weights: np.ndarray, ids: list[int], labels: np.ndarray,
-                 places: np.ndarray, numbers: np.ndarray, counts: np.ndarray, lengths: np.ndarray, prior: float):
+                 places: np.ndarray, numbers: np.ndarray, counts: np.ndarray, lengths: np.ndarray, prior: float,
+                 curve: tuple[float, float] = (1.0, 0.0)):
         """The example at ``places[i]`` holds term ``numbers[i]`` ``counts[i]`` times; ``lengths`` are those of the
-        examples' vectors, and ``prior`` is the score of a text without any known term."""
+        examples' vectors, ``prior`` is the share of toxic texts among those without any known term, and ``curve``
+        the slope and offset that turn the log-odds of the votes into those of the score."""
         self.known, self.weights, self.ids, self.labels = known, weights, ids, labels
-        self.lengths, self.prior = lengths, prior
+        self.lengths, self.prior, self.curve = lengths, prior, curve
         order = np.argsort(numbers, kind="stable")
         # The smallest types that hold all values: every executor gets a copy.
         self.places = places.astype(np.min_scalar_type(len(ids)))[order]
@@ -188,21 +226,26 @@ class ExampleIndex:
             found.append(list(zip(places[best].tolist(), cosines[best].tolist())))
         return found
 
+    def toxic_share(self, votes: list[tuple[float, int]]) -> float:
+        """The toxic part of (cosine, label) votes, with one more vote for the prior."""
+        return (sum(c * toxic for c, toxic in votes) + self.prior) / (sum(c for c, _ in votes) + 1)
+
     def judge(self, texts: list[str | None], k: int) -> Iterator[tuple[float, list[dict]]]:
         """The score of each text and the neighbours it rests on."""
         for first in range(0, len(texts), TEXTS):
             for near in self.nearest([self.vector(t) for t in texts[first:first + TEXTS]], k):
-                votes = sum(cosine * self.labels[place] for place, cosine in near)
-                score = (votes + self.prior) / (sum(cosine for _, cosine in near) + 1)
-                yield score, [{"doc_id": self.ids[p], "cosine": c, "toxic": int(self.labels[p])} for p, c in near]
+                share = self.toxic_share([(c, self.labels[p]) for p, c in near])
+                slope, offset = self.curve if near else (1.0, 0.0)
+                score = 1 / (1 + np.exp(-slope * log_odds(share) - offset))
+                yield float(score), [{"doc_id": self.ids[p], "cosine": c, "toxic": int(self.labels[p])} for p, c in near]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, key: str = "doc_id",
-                 text: str = "text", label: str = "toxic") -> ExampleIndex:
+                 text: str = "text", label: str = "toxic", k: int = 9) -> ExampleIndex:
     """Index at most ``max_examples`` labelled documents, chosen by a hash of the id.
 
-    All their terms count; how rare a term is, is counted over all of
-    ``docs``.  Labels with a null id or value are left out, and of repeated
+    A fifth of them also calibrates the scores of ``k`` neighbours.  How rare a term is, is
+    counted over all of ``docs``.  Labels with a null id or value are left out, and of repeated
     ids the larger label counts.
     """
     chosen = (labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
@@ -212,9 +255,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000,
     # At most max_examples ids and labels, so this side always fits a broadcast.
     examples = stored(body.join(F.broadcast(chosen), F.col("id") == F.col("labelled_id"))
                       .select("id", "text", "toxic"), "toxicity-examples")
-    vocabulary = Vocabulary(example_terms(examples))
+    terms = telling_terms(examples)
+    vocabulary = Vocabulary(list(terms))
     known = docs.sparkSession.sparkContext.broadcast(vocabulary)
     rarity = np.log((1 + docs.count()) / (1 + document_frequencies(docs, known, text))) + 1
+    weights = rarity * np.fromiter(terms.values(), dtype=float, count=len(terms))
 
     @F.pandas_udf("numbers array<int>, counts array<int>")
     def counted(texts: pd.Series) -> pd.DataFrame:
@@ -225,21 +270,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000,
     ids, toxic = table["id"].to_numpy(), table["toxic"].to_numpy()
     sizes = pc.list_value_length(table["numbers"]).to_numpy().astype(np.int64)
     numbers, counts = (pc.list_flatten(table[c]).to_numpy() for c in ("numbers", "counts"))
-    del table
     order = np.lexsort((ids, toxic))
     bare, order = order[sizes[order] == 0], order[sizes[order] > 0]
     place = np.zeros(len(ids), dtype=np.int32)
     place[order] = np.arange(len(order))
-    places, n1 = np.repeat(place, sizes), int(toxic.sum())
-    in_toxic = np.bincount(numbers[np.repeat(toxic == 1, sizes)], minlength=len(vocabulary))
-    in_harmless = np.bincount(numbers, minlength=len(vocabulary)) - in_toxic
-    weights = rarity * (1 + label_dependence(in_toxic, in_harmless, n1, len(toxic) - n1))
-    values = (np.log(counts, dtype=np.float32) + 1) * weights.astype(np.float32)[numbers]
+    places = np.repeat(place, sizes)
+    values = (np.log(counts) + 1) * weights[numbers]
     lengths = np.sqrt(np.bincount(places, values * values, len(order))).astype(np.float32)
-    del values
     prior = (toxic[bare].sum() + 0.1) / (len(bare) + 1)
-    return ExampleIndex(vocabulary, weights, ids[order].tolist(), toxic[order].astype(float), places, numbers, counts,
-                        lengths, prior)
+    index = ExampleIndex(vocabulary, weights, ids[order].tolist(), toxic[order].astype(float), places, numbers, counts,
+                         lengths, prior)
+    checked = examples.where(F.pmod(F.xxhash64("id", F.lit("checked")), F.lit(5)) == 0)
+    judged = score_toxicity(checked, index, k + 1, key="id").join(
+        checked.select(F.col("id").alias("doc_id"), "toxic"), "doc_id")
+    shares, truth = [], []
+    for row in judged.select("doc_id", "toxic", "evidence").collect():  # a fifth of the examples
+        votes = [(e["cosine"], e["toxic"]) for e in row["evidence"] if e["doc_id"] != row["doc_id"]][:k]
+        if votes:
+            shares.append(index.toxic_share(votes))
+            truth.append(row["toxic"])
+    index.curve = calibrated_curve(np.array(shares), np.array(truth, dtype=float))
+    return index
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, k: int = 9, key: str = "doc_id",
