@@ -20,6 +20,11 @@ def free_names(df: DataFrame, *wanted: str) -> list[str]:
     return names
 
 
+def columns_of(df: DataFrame) -> list[Column]:
+    """The columns of ``df`` by name, also where a name holds dots or backticks."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in df.columns]
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character unchanged."""
     only_ascii = F.length(text) == F.octet_length(text)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.common import free_names, lower_ascii
+from paddock.llm.common import columns_of, free_names, lower_ascii
 from paddock.session import stored
 
 BLOCK_BITS = 32768  # bits in one bitmap of Spark's bitmap aggregation
@@ -98,16 +98,16 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row per distinct text, all columns unchanged.
 
-    Unique rows are never shuffled.  Of rows that repeat both id and text one
-    stays.
+    Unique rows are never shuffled: possible repeats are stored apart before
+    they are compared.  Of rows that repeat both id and text one stays.
     """
-    digest, possible, keep = free_names(docs, "digest", "possible", "keep")
+    digest, possible, keep, of = free_names(docs, "digest", "possible", "keep", "digest_of")
     hashed = docs.withColumn(digest, text_digest(docs[text]))
     repeats, blocks = repeat_filter(stored(hashed.select(digest), "text-digests"), digest)
     marked = mark_possible_repeats(hashed, digest, repeats, blocks, possible)
-    again = marked.where(F.col(possible))
-    keepers = again.groupBy(digest).agg(F.max(key).alias(keep))
-    stays = (again.join(keepers.withColumnRenamed(digest, digest + "_of"),
-                        (F.col(digest) == F.col(digest + "_of")) & F.col(key).eqNullSafe(F.col(keep)), "left_semi")
+    # Without this the optimizer would move the join below the filter, to all rows.
+    again = stored(marked.where(F.col(possible)), "possible-repeats")
+    keepers = again.groupBy(F.col(digest).alias(of)).agg(F.max(again[key]).alias(keep))
+    stays = (again.join(keepers, (F.col(digest) == F.col(of)) & again[key].eqNullSafe(F.col(keep)), "left_semi")
              .dropDuplicates([digest]))
-    return marked.where(~F.col(possible)).select(*docs.columns).unionByName(stays.select(*docs.columns))
+    return marked.where(~F.col(possible)).select(*columns_of(docs)).unionByName(stays.select(*columns_of(docs)))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
-from paddock.llm.common import free_names
+from paddock.llm.common import columns_of, free_names
 from paddock.session import stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -197,4 +197,4 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     cut = (docs.join(per_document, docs[key] == F.col(owner))
            .withColumn(piece, F.explode(_cut(F.col(text), F.col(parts)))))
     values: dict[str, Column] = {text: F.col(piece), length: F.length(piece).cast("long")}
-    return cut.select(*[values[c].alias(c) if c in values else F.col(c) for c in docs.columns])
+    return cut.select(*[values[c].alias(c) if c in values else kept for c, kept in zip(docs.columns, columns_of(docs))])

@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.llm.common import columns_of
 from paddock.operators.graph import min_label_components
 from paddock.session import stored
 
@@ -191,7 +192,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     Documents whose sets of ``words``-word shingles are ``percent`` % similar
     (intersection over union) are linked; ``component_id`` is the smallest id
     that links lead to, and that document is kept.  Null and empty texts are
-    linked with nothing.  Rows that repeat an id share a component; rows
+    linked with nothing.  Ids must tell documents apart: the links of rows that
+    repeat an id count for all of them.  Rows
     without an id are kept and have no component.  Other columns are ignored.
     """
     schema = f"doc_id {docs.schema[key].dataType.simpleString()}, n_shingles long, digest binary, bands array<long>"
@@ -250,6 +252,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the near-duplicates that another document stands for, columns unchanged."""
-    dropped = near_duplicates(docs, key=key, **options).where("NOT kept").select(F.col("doc_id").alias(key)).distinct()
-    return docs.join(dropped, key, "left_anti").select(*docs.columns)
+    """``docs`` without the near-duplicates that another document stands for, columns unchanged.
+
+    Of rows that repeat an id, all stay if one of them does.
+    """
+    dropped = (near_duplicates(docs, key=key, **options).groupBy(F.col("doc_id").alias(key))
+               .agg(F.max("kept").alias("stays")).where("NOT stays").select(key))
+    return docs.join(dropped, key, "left_anti").select(*columns_of(docs))

@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.common import free_names
+from paddock.llm.common import columns_of, free_names
 from paddock.session import stored
 
 STATISTICS = ["chars", "word_length", "symbols", "capitals", "digits", "marks", "bars", "exclamations", "line_length",
@@ -152,4 +152,4 @@ def score_quality(docs: DataFrame, model: RuleEnsemble, text: str = "text", name
 def keep_good(docs: DataFrame, model: RuleEnsemble, text: str = "text", least: float = 0.5) -> DataFrame:
     """The documents whose quality score is at least ``least``, columns unchanged."""
     score, = free_names(docs, "score")
-    return score_quality(docs, model, text, score).where(F.col(score) >= least).select(*docs.columns)
+    return score_quality(docs, model, text, score).where(F.col(score) >= least).select(*columns_of(docs))

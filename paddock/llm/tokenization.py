@@ -13,14 +13,17 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The character before such a position always ends a piece of SPLIT.
@@ -121,7 +124,21 @@ def encode_documents(docs: DataFrame, ranks_file: bytes, text: str = "text", nam
     """``docs`` with the token ids of every text in a new column ``name``, which must be free."""
     if name.lower() in (c.lower() for c in docs.columns):
         raise ValueError(f"the table already has a column {name}")
-    return docs.withColumn(name, encode_column(docs[text], ranks_file))
+    place = docs.columns.index(text)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = codec(ranks_file)
+        for batch in batches:
+            # Small parts, so that a worker holds the ids of few texts at once.
+            for part in (batch.slice(i, 256) for i in range(0, len(batch), 256)):
+                ids = [np.array(encoder.encode(t.as_py() or ""), dtype=np.int32) for t in part.column(place)]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.ListArray.from_arrays(ends, np.concatenate(ids))], names=[*part.schema.names, "ids"])
+
+    numbered = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    schema = StructType([*numbered.schema.fields, StructField("ids", ArrayType(IntegerType()))])
+    return numbered.mapInArrow(encode, schema).toDF(*docs.columns, name)
 
 
 def token_digests(ids: Column, ranks_file: bytes) -> Column:
