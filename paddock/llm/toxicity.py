@@ -66,11 +66,15 @@ class Vocabulary:
 
     def counts(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of a text's terms, ascending, and how often each occurs."""
-        words = Counter(words_of(text))
-        terms = [self.numbers(w) for w in words]
-        found = np.fromiter(chain.from_iterable(terms), dtype=np.int32)
-        times = np.repeat(np.fromiter(words.values(), dtype=np.int64), [len(t) for t in terms]) if terms else []
-        numbers, places = np.unique(found, return_inverse=True)
+        found, times, seen = [], [], self._seen
+        for word, n in Counter(words_of(text)).items():
+            terms = seen.get(word)
+            if terms is None:
+                terms = self.numbers(word)
+            if terms:  # most words have no known term
+                found += terms
+                times += [n] * len(terms)
+        numbers, places = np.unique(np.array(found, dtype=np.int32), return_inverse=True)
         return numbers, np.bincount(places, times, len(numbers))
 
 
@@ -208,18 +212,23 @@ class ExampleIndex:
                 sums[i] = np.bincount(np.concatenate([self.places[x] for x in lists]), parts, len(matrix))
         bounds = asked @ largest.T + sums.reshape(len(vectors), -1, BLOCK).max(axis=2) + ROUNDING
 
-        def visit(wanted: np.ndarray) -> np.ndarray:
-            """Complete the sums of the wanted blocks; returns a cosine that ``k`` examples reach."""
+        def complete(wanted: np.ndarray) -> None:
+            """Add the longest lists to the sums of the wanted blocks."""
             for block in np.flatnonzero(wanted.any(axis=0)):
                 rows, here = np.flatnonzero(wanted[:, block]), slice(block * BLOCK, (block + 1) * BLOCK)
                 sums[rows, here] += asked[rows] @ matrix[here].T
-            return np.partition(sums, -k, axis=1)[:, -k] if k <= len(matrix) else np.zeros(len(vectors))
 
-        first = np.arange(bounds.shape[1]) == bounds.argmax(axis=1)[:, None]
-        reached = visit(first)
-        reached = visit((bounds >= reached[:, None]) & ~first)
+        def reached(values: np.ndarray) -> np.ndarray:
+            """A cosine that ``k`` examples reach."""
+            return np.partition(values, -k, axis=1)[:, -k] if k <= values.shape[1] else np.zeros(len(values))
+
+        best_block = bounds.argmax(axis=1)
+        first = np.arange(bounds.shape[1]) == best_block[:, None]
+        complete(first)
+        least_first = reached(sums.reshape(len(vectors), -1, BLOCK)[np.arange(len(vectors)), best_block])
+        complete((bounds >= least_first[:, None]) & ~first)
         found = []
-        for row, least in zip(sums, reached):
+        for row, least in zip(sums, reached(sums)):
             places = np.flatnonzero(row >= max(least - ROUNDING, ROUNDING / 100))
             cosines = row[places].astype(float).round(6)  # equal examples stay equal
             best = np.lexsort((places, -cosines))[:k]
