@@ -13,7 +13,7 @@ from a seed, so reruns agree.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -89,12 +89,23 @@ def permuted(index: np.ndarray, count: np.ndarray, key: np.ndarray) -> np.ndarra
     return out.astype(np.int64)
 
 
-@F.pandas_udf(LongType())
-def _block_at(position: pd.Series, blocks: pd.Series, key: pd.Series) -> pd.Series:
-    """The block in a slot: slots beyond the number of blocks start another pass over them."""
-    at, count = position.to_numpy(), blocks.to_numpy()
-    keys = _scramble(key.to_numpy().astype(np.uint64), (at // count).astype(np.uint64))
-    return pd.Series(permuted(at % count, count, keys))
+def blocks_at(slots: np.ndarray, blocks: int, key: int) -> np.ndarray:
+    """The block in each slot: slots beyond the number of blocks start another pass over them."""
+    keys = _scramble(np.full(len(slots), key, dtype=np.uint64), (slots // blocks).astype(np.uint64))
+    return permuted(slots % blocks, np.full(len(slots), blocks), keys)
+
+
+def _filled_slots(runs: DataFrame, seed: int) -> DataFrame:
+    """(shard, source, slot, block) of all slots in runs of (first slot, end slot)."""
+    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for shard, source, number, start, end, blocks in batch.itertuples(index=False, name=None):
+                slots = np.arange(start, end)
+                yield pd.DataFrame({"shard": shard, "source": pd.Series([source] * len(slots), dtype=object),
+                                    "slot": slots, "block": blocks_at(slots, blocks, number + seed)})
+
+    return runs.select("shard", "source", "number", "start", "end", "blocks").mapInPandas(
+        fill, "shard int, source string, slot long, block long")
 
 
 def _packed(sizes: DataFrame, block_words: int, seed: int, rows_per_chunk: int = 50_000) -> DataFrame:
@@ -148,13 +159,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), limit: fl
             first[i] += int(drawn[i])
         left, shard = left - drawn, shard + 1
     drawn = spark.createDataFrame(draws, "shard int, source string, number long, first long, count long, blocks long")
-    # Consecutive slots of one draw are cut into runs first, so that no task explodes a whole shard.
+    # Consecutive slots of one draw are cut into runs first, so that no task unfolds a whole shard.
     run = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(4096)))
-    runs = drawn.withColumn("run", run).repartition("shard", "source", "run")
-    offset = F.explode(F.sequence(F.col("run"), F.least(F.col("run") + 4096, F.col("count")) - 1))
-    taken = (runs.withColumn("offset", offset)
-             .select("shard", "source", (F.col("first") + F.col("offset")).alias("slot"),
-                     _block_at(F.col("first") + F.col("offset"), "blocks", F.col("number") + seed).alias("block")))
+    runs = drawn.withColumn("run", run).repartition("shard", "source", "run").select(
+        "*", (F.col("first") + F.col("run")).alias("start"),
+        (F.col("first") + F.least(F.col("run") + 4096, F.col("count"))).alias("end"))
+    taken = _filled_slots(runs, seed)
     packed = _packed(sizes, block_words, seed).withColumnRenamed("source", "source_").withColumnRenamed("block", "block_")
     # Spark takes the slots for as small as the draws they unfold from, so it is told not to broadcast them.
     pieces = (taken.hint("merge").join(packed, F.col("source").eqNullSafe(F.col("source_")) & (F.col("block") == F.col("block_")))
