@@ -5,7 +5,7 @@ equal width.  A query visits the cells of every table in the order in which
 its near neighbours are expected there, until the expected share of them is
 covered; candidates from all tables are merged and ranked by exact distance.
 How far neighbours stray from a query's projection is measured on a bounded
-sample, and the number of cells follows the number of vectors.
+sample.  The number of cells follows the number of vectors, from 16 cells on.
 
 Vectors that meet in a cell are compared in blocks, so neither a crowded cell
 nor many queries end up in one task.  Queries that met too few vectors search again
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from paddock.session import stored
 
 SLOTS = 4  # slots per projection; outlying values fall into the outermost ones
+LEAST_PROJECTIONS = 2  # small tables are hashed too
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,7 @@ def fit_tables(sample: np.ndarray, vectors: int, tables: int, rows_per_cell: int
     slope = float(np.take_along_axis(dots, near, 1).mean() / scale ** 2)
     strays = x[near] - slope * x[:, None, :]
     spread = max(math.sqrt(float((strays ** 2).sum(axis=2).mean())), 1e-9 * scale)
-    count = max(0, round(math.log(max(1, vectors / rows_per_cell), SLOTS)))
+    count = max(LEAST_PROJECTIONS, round(math.log(max(1, vectors / rows_per_cell), SLOTS)))
     width = 1.2 * scale
     return HashTables(centre, [rng.normal(size=(x.shape[1], count)) for _ in range(tables)],
                       [rng.uniform(-width / 2, width / 2, count) for _ in range(tables)], width, slope, spread)
