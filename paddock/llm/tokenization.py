@@ -28,7 +28,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The character before such a position always ends a piece of SPLIT.
 SEAM = regex.compile(r"(?<=\S)(?=\s)|(?<=[\p{L}\p{N}])(?=[^\s\p{L}\p{N}])")
-LEAF_CHARS = 4096
+LEAF_CHARS = 512  # shorter than most documents
 
 
 class BytePairCodec:
