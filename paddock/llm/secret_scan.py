@@ -16,8 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.common import free_names
-
 #: Known credential patterns by kind, in reporting order, and the length that the captured value needs.
 PATTERNS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -27,6 +25,8 @@ PATTERNS = {
 KINDS = [*PATTERNS, "random"]
 TOKEN = r"[A-Za-z0-9+/_-]{16,}"
 SHORT_TOKEN = r"[A-Za-z0-9+/_-]{8,}"
+#: Matches hold only the characters listed here, and never a space between two letters or digits.
+STRETCH = r"""(?s).{4096}.*?(?:[^A-Za-z0-9+/_.=:"'\x20-]|(?<=[A-Za-z0-9])\x20(?=[A-Za-z0-9])|\z)|.+"""
 ASCII = 128
 
 
@@ -107,26 +107,45 @@ def labelled_samples(docs: DataFrame, key: str = "doc_id", text: str = "text", d
     return words.unionByName(random)
 
 
-def _spans(text: Column, pattern: str, kind: str, value: Column, keep) -> Column:
+def _stretches(text: Column) -> Column:
+    """(at, text) parts of a text, cut about every 4,096 characters at places that no match crosses."""
+    parts = F.regexp_extract_all(text, F.lit(STRETCH), F.lit(0))
+    none = F.array().cast("array<struct<at:int,text:string>>")
+    return F.aggregate(
+        parts, F.struct(F.lit(0).alias("end"), none.alias("parts")),
+        lambda acc, part: F.struct(
+            (acc["end"] + F.length(part)).alias("end"),
+            F.array_append(acc["parts"], F.struct(acc["end"].alias("at"), part.alias("text"))).alias("parts")),
+        lambda acc: acc["parts"])
+
+
+def _matches(text: Column, pattern: str, group: int) -> Column:
+    """All matches of a pattern, the values they capture and the texts between them."""
+    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else F.array().cast("array<string>")
+    return F.struct(matches.alias("matches"), values.alias("values"), F.split(text, pattern, -1).alias("between"))
+
+
+def _spans(at: Column, found: Column, kind: str, group: int, keep) -> Column:
     """Spans (start, kind number, end) of the matches whose captured value passes ``keep``.
 
-    ``value`` is the array of captured values.  Positions follow from the
-    lengths of the matches and of the text between them.
+    Positions follow from the lengths of the matches and of the text between
+    them, counted from ``at``.
     """
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    pieces = F.arrays_zip(F.transform(F.slice(between, F.lit(1), F.size(matches)), F.length).alias("gap"),
-                          F.transform(matches, F.length).alias("length"), value.alias("value"))
+    matches = found["matches"]
+    pieces = F.arrays_zip(
+        F.transform(F.slice(found["between"], F.lit(1), F.size(matches)), F.length).alias("gap"),
+        F.transform(matches, F.length).alias("length"), (found["values"] if group else matches).alias("value"))
     empty = F.array().cast("array<struct<start:int,kind:int,end:int>>")
-    found = F.aggregate(
-        pieces, F.struct(F.lit(0).alias("at"), empty.alias("spans")),
+    spans = F.aggregate(
+        pieces, F.struct(at.alias("at"), empty.alias("spans")),
         lambda acc, p: F.struct(
             (acc["at"] + p["gap"] + p["length"]).alias("at"),
             F.when(keep(p["value"]), F.array_append(acc["spans"], F.struct(
                 (acc["at"] + p["gap"]).alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
                 (acc["at"] + p["gap"] + p["length"]).alias("end")))).otherwise(acc["spans"]).alias("spans")),
         lambda acc: acc["spans"])
-    return F.when(F.size(matches) > 0, found).otherwise(empty)
+    return F.when(F.size(matches) > 0, spans).otherwise(empty)
 
 
 def find_secrets(docs: DataFrame, model: RandomStringModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -135,19 +154,28 @@ def find_secrets(docs: DataFrame, model: RandomStringModel, key: str = "doc_id",
     A span is (start, kind number in KINDS, end) in code points, end
     exclusive, sorted by start.  Random strings inside or across a known span
     are not reported twice.  A null text counts as empty; other columns are
-    ignored.
+    ignored.  Long texts are scanned stretch by stretch, so the work grows with their length only.
     """
-    body, = free_names(docs, "body")
-    rows = docs.select(docs[key].alias("doc_id"), F.coalesce(docs[text], F.lit("")).alias(body))
-    base = []
-    for kind, (pattern, group, shortest) in PATTERNS.items():
-        values = F.regexp_extract_all(F.col(body), F.lit(pattern), F.lit(group))
-        base.append(_spans(F.col(body), pattern, kind, values, lambda v, n=shortest: F.length(v) >= n))
-    tokens = F.regexp_extract_all(F.col(body), F.lit(TOKEN), F.lit(0))
-    random = _spans(F.col(body), TOKEN, "random", tokens, lambda v: model.score(v) > model.threshold)
-    found = rows.select("doc_id", F.array_sort(F.concat(*base)).alias("base"), random.alias("random"))
-    return found.select("doc_id", "base", F.filter("random", lambda r: ~F.exists(
-        "base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"]))).alias("extra"))
+    searched = PATTERNS | {"random": (TOKEN, 0, 0)}
+
+    def search(part: Column) -> Column:
+        return F.struct(part["at"].alias("at"), *[
+            _matches(part["text"], pattern, group).alias(kind) for kind, (pattern, group, _) in searched.items()])
+
+    def judge(part: Column) -> Column:
+        base = [_spans(part["at"], part[kind], kind, group, lambda v, n=shortest: F.length(v) >= n)
+                for kind, (_, group, shortest) in PATTERNS.items()]
+        random = _spans(part["at"], part["random"], "random", 0, lambda v: model.score(v) > model.threshold)
+        return F.struct(F.array_sort(F.concat(*base)).alias("base"), random.alias("random"))
+
+    def beside_base(part: Column) -> Column:
+        return F.filter(part["random"], lambda r: ~F.exists(
+            part["base"], lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
+
+    stretches = _stretches(F.coalesce(docs[text], F.lit("")))
+    judged = docs.select(docs[key].alias("doc_id"), F.transform(F.transform(stretches, search), judge).alias("parts"))
+    return judged.select("doc_id", F.flatten(F.transform("parts", lambda p: p["base"])).alias("base"),
+                         F.flatten(F.transform("parts", beside_base)).alias("extra"))
 
 
 def _written(spans: Column) -> Column:
