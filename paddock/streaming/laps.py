@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paddock.operators.running import best_laps_in_chunks
 from paddock.plans.ingest import read_processed, shape_lap_times
 from paddock.sources import feeds, files
 from paddock.streaming.common import (feed_stream_path, overwrite_each_batch, read_stream,
@@ -88,21 +89,22 @@ def stream_live_positions(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 ROLLING_SCHEMA = "race_id BIGINT, driver_id BIGINT, lap INT, rolling_ms DOUBLE, window_laps INT"
+LAPS_SEEN = "raceId BIGINT, driverId BIGINT, lap INT, milliseconds INT"
 
 
-def rolling_pace(best: DataFrame, width: int = 5) -> DataFrame:
+def rolling_pace(laps: DataFrame, width: int = 5) -> DataFrame:
     """Mean of each lap's time with the driver's times on the ``width - 1``
-    laps before it (those present), from one row per (race, driver, lap).
+    laps before it (those present); copies of a lap count with the fastest time.
 
-    Every lap sends its time to the ``width`` windows that contain it and
-    the windows are summed by (race, driver, lap): an aggregation keyed
-    down to the lap, with no window function over a driver's laps.
+    A driver's laps are averaged in chunks that repeat the few laps before
+    their start, so a race of any length is spread over several tasks.
     """
-    sent = best.select("raceId", "driverId", "milliseconds",
-                       F.explode(F.sequence(F.col("lap"), F.col("lap") + width - 1)).alias("lap"))
-    windows = sent.groupBy("raceId", "driverId", "lap").agg(
-        F.avg("milliseconds").alias("rolling_ms"), F.count(F.lit(1)).cast("int").alias("window_laps"))
-    return (best.select("raceId", "driverId", "lap").join(windows, ["raceId", "driverId", "lap"])
+    window = (Window.partitionBy("raceId", "driverId", "_chunk").orderBy("lap")
+              .rangeBetween(1 - width, Window.currentRow))
+    return (best_laps_in_chunks(laps, before=width - 1)
+            .withColumn("rolling_ms", F.avg("milliseconds").over(window))
+            .withColumn("window_laps", F.count(F.lit(1)).over(window).cast("int"))
+            .where("_own")
             .select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap",
                     "rolling_ms", "window_laps"))
 
@@ -112,20 +114,23 @@ def start_rolling_pace(spark: SparkSession, source: str, table: str, checkpoint:
     """Rolling five-lap mean pace per (race, driver, lap), kept current as laps arrive.
 
     Lap rows without a time are ignored; copies of a lap keep the fastest
-    time, held as streaming aggregate state.  Each micro-batch recomputes
-    the rolling means from the complete per-lap state and rewrites the
-    table, so a late lap updates every window that holds it and a replayed
-    batch writes the same table.
+    time.  Each micro-batch keeps its laps in a folder of its own beside the
+    checkpoint's files, then rewrites the table from the laps of all of them.
+    So a late lap updates every window that holds it, and a replayed batch
+    writes the same folder and table.
     """
     laps = (read_stream(spark, source, feeds.LAP_TIMES, max_files_per_trigger)
-            .where(F.col("milliseconds").isNotNull()))
-    best = laps.groupBy("raceId", "driverId", "lap").agg(F.min("milliseconds").alias("milliseconds"))
+            .where(F.col("milliseconds").isNotNull())
+            .select("raceId", "driverId", "lap", "milliseconds"))
+    seen = f"{checkpoint}/laps"
 
-    def write(batch: DataFrame, _epoch: int) -> None:
-        files.write_parquet(rolling_pace(batch), table)
+    def write(batch: DataFrame, epoch: int) -> None:
+        files.write_parquet(batch, f"{seen}/batch={epoch}")
+        every = files.read_parquet(batch.sparkSession, seen, LAPS_SEEN)
+        files.write_parquet(rolling_pace(every), table)
 
-    return (best.writeStream.outputMode("complete").foreachBatch(write)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return (laps.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
 def stream_rolling_pace(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -6,10 +6,12 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from paddock.operators.ranking import rank_by_value
-from paddock.operators.running import (consecutive_runs, exact_median, latest_event, minimum_before, previous_value,
-                                       running_sum)
+from paddock.operators.running import (best_laps_in_chunks, consecutive_runs, exact_median, latest_event,
+                                       minimum_before, previous_value, running_sum)
 
 
 def test_running_sum_across_chunks(spark):
@@ -73,3 +75,24 @@ def test_chunked_running_operators_match_plain_loops(spark):
         event = max((e for e in events if e[0] == g and e[1] <= i), key=lambda e: e[1], default=(0, 0, None))
         low = min((w for h, j, w in rows if h == g and j < i), default=None)
         assert (got[g, i].v, got[g, i].event, got[g, i].low, got[g, i].run) == (v, event[2], low, run[g])
+
+
+def test_running_sum_finds_the_following_row_across_chunks(spark):
+    orders = [0, 1, 2, 3, 4, 6, 7, 8, 11, 12]
+    df = spark.createDataFrame([(1, o, 10 + o) for o in orders], "k INT, o INT, v INT")
+    got = {r.o: (r.s, r.after) for r in running_sum(df, ["k"], "o", "v", "s", chunk=4, following="after").collect()}
+    sums = {o: sum(10 + x for x in orders if x <= o) for o in orders}
+    assert got == {o: (sums[o], sums.get(o + 1)) for o in orders}
+
+
+def test_laps_gathered_by_chunk_move_once(spark):
+    """Copies of a lap, its neighbours and the sums of a chunk need no further shuffle of the laps."""
+    rows = [(1, 1, lap, 1000 * copy + lap) for lap in range(505, 520) for copy in (2, 1)] + [(1, 1, 600, None)]
+    laps = spark.createDataFrame(rows, "raceId BIGINT, driverId BIGINT, lap INT, milliseconds INT")
+    near = best_laps_in_chunks(laps, before=1, after=1)
+    assert {(r.lap, r.milliseconds) for r in near.where("_own").collect()} == {(n, 1000 + n) for n in range(505, 520)}
+    assert sorted((r.lap, r._chunk) for r in near.where("NOT _own").collect()) == [(511, 1), (512, 0)]
+    beside = near.withColumn("before", F.lag("milliseconds").over(
+        Window.partitionBy("raceId", "driverId", "_chunk").orderBy("lap")))
+    plan = beside._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

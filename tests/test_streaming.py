@@ -113,3 +113,12 @@ def test_result_streams_resume_exactly_once(spark, data_dir, tmp_path, feed):
         run_to_end(start())
     sql = DRIVER_STANDINGS_BY_ID_SQL if feed == "results" else results.STREAM_PIT_STOP_COUNTS_SQL
     assert_same_rows(spark.read.parquet(table), sql, f"{data_dir}/odd")
+
+
+@pytest.mark.parametrize("start", [laps.start_rolling_pace], ids=["rolling_pace"])
+def test_lap_streams_hold_no_state_in_memory(spark, arriving_laps, start):
+    _, _, landing, tmp = arriving_laps
+    _deliver(tmp, landing, [0, 1])
+    query = start(spark, str(landing), str(tmp / "out"), str(tmp / "ckpt"))
+    run_to_end(query)
+    assert [p["stateOperators"] for p in query.recentProgress if p["stateOperators"]] == []
