@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paddock.operators.dedup import distinct_rows
 from paddock.operators.running import best_laps_in_chunks
 from paddock.plans.ingest import read_processed, shape_lap_times
-from paddock.sources import feeds, files
+from paddock.sources import feeds, files, tables
 from paddock.streaming.common import (feed_stream_path, overwrite_each_batch, read_stream,
                                       run_to_end, work_paths)
 
@@ -38,12 +39,22 @@ def stream_lap_times_ingest(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def start_distinct_laps(spark: SparkSession, source: str, table: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append each distinct lap row once; rows already written (in any earlier
-    micro-batch or run) are remembered in the deduplication state."""
+    """Append each distinct lap row once.
+
+    The table itself remembers the rows written in any earlier micro-batch or
+    run: each micro-batch appends only its rows that the table lacks.  So a
+    replayed micro-batch adds nothing twice, and no state grows beside the table.
+    """
     laps = read_stream(spark, source, feeds.LAP_TIMES, max_files_per_trigger)
-    return (laps.dropDuplicates().writeStream.format("parquet")
-            .option("path", table).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).outputMode("append").start())
+
+    def write(batch: DataFrame, _epoch: int) -> None:
+        session = batch.sparkSession
+        new = (batch.subtract(files.read_parquet(session, table, feeds.LAP_TIMES))
+               if tables.exists(session, table) else distinct_rows(batch))
+        files.write_parquet(new, table, mode="append")
+
+    return (laps.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
 def stream_distinct_laps(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -115,7 +115,7 @@ def test_result_streams_resume_exactly_once(spark, data_dir, tmp_path, feed):
     assert_same_rows(spark.read.parquet(table), sql, f"{data_dir}/odd")
 
 
-@pytest.mark.parametrize("start", [laps.start_rolling_pace], ids=["rolling_pace"])
+@pytest.mark.parametrize("start", [laps.start_distinct_laps, laps.start_rolling_pace], ids=["distinct", "rolling_pace"])
 def test_lap_streams_hold_no_state_in_memory(spark, arriving_laps, start):
     _, _, landing, tmp = arriving_laps
     _deliver(tmp, landing, [0, 1])
