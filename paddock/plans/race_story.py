@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import NO_VALUE
 from paddock.operators.dedup import best_lap_times
-from paddock.operators.running import (consecutive_runs, exact_median, latest_event, minimum_before, previous_value,
-                                       running_sum)
+from paddock.operators.running import (best_laps_in_chunks, consecutive_runs, exact_median, latest_event, minimum_before,
+                                       previous_value, running_sum)
 from paddock.session import stored
 from paddock.sources.feeds import RawFeeds
 
@@ -60,29 +60,28 @@ def close_battles(spark: SparkSession, raw_root: str, within_ms: int = 1000, lea
     lap's field of cars is ever ordered in one place; stretches are found chunk
     by chunk.
     """
-    laps = best_lap_times(RawFeeds(spark, raw_root).lap_times).withColumn(
+    laps = best_laps_in_chunks(RawFeeds(spark, raw_root).lap_times).withColumn(
         "milliseconds", F.col("milliseconds").cast("bigint"))
-    elapsed = running_sum(laps, ["raceId", "driverId"], "lap", "milliseconds", "elapsed_ms")
+    elapsed = running_sum(laps, ["raceId", "driverId"], "lap", "milliseconds", "elapsed_ms", following="next_ms")
     order = Window.partitionBy("raceId", "lap").orderBy("elapsed_ms", "driverId")
-    field = stored(elapsed.select(
-        "raceId", "driverId", "lap", F.row_number().over(order).alias("place"),
-        F.lag("driverId").over(order).alias("aheadId"),
-        (F.col("elapsed_ms") - F.lag("elapsed_ms").over(order)).alias("gap_ms")), "race-order")
+    ahead_next = F.lag("next_ms").over(order)
+    # On the lap after, both cars stand in the same order: time, then driver id.
+    field = elapsed.select(
+        "raceId", "driverId", "lap", F.lag("driverId").over(order).alias("aheadId"),
+        (F.col("elapsed_ms") - F.lag("elapsed_ms").over(order)).alias("gap_ms"),
+        F.coalesce((F.col("next_ms") < ahead_next)
+                   | ((F.col("next_ms") == ahead_next) & (F.col("driverId") < F.lag("driverId").over(order))),
+                   F.lit(False)).alias("passes"))
+    close = stored(field.where(F.col("gap_ms") <= within_ms), "close-cars")
 
     pair = ["raceId", "driverId", "aheadId"]
-    battles = (consecutive_runs(field.where(F.col("gap_ms") <= within_ms), pair, "lap", "run")
-               .groupBy(*pair, "run")
-               .agg(F.min("lap").alias("first_lap"), F.count(F.lit(1)).alias("laps"),
-                    F.min("gap_ms").alias("min_gap_ms"))
-               .where(F.col("laps") >= least_laps)
-               .withColumn("lap", (F.col("first_lap") + F.col("laps")).cast("int")))
-    place = field.select("raceId", "lap", "driverId", F.col("place").alias("own_place"))
-    rival = field.select("raceId", "lap", F.col("driverId").alias("aheadId"), F.col("place").alias("rival_place"))
-    return (battles.join(place, ["raceId", "lap", "driverId"], "left")
-            .join(rival, ["raceId", "lap", "aheadId"], "left")
+    return (consecutive_runs(close, pair, "lap", "run")
+            .groupBy(*pair, "run")
+            .agg(F.min("lap").alias("first_lap"), F.count(F.lit(1)).alias("laps"),
+                 F.min("gap_ms").alias("min_gap_ms"), F.max_by("passes", "lap").alias("passed"))
+            .where(F.col("laps") >= least_laps)
             .select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
-                    F.col("aheadId").alias("ahead_id"), "first_lap", "laps", "min_gap_ms",
-                    F.coalesce(F.col("own_place") < F.col("rival_place"), F.lit(False)).alias("passed")))
+                    F.col("aheadId").alias("ahead_id"), "first_lap", "laps", "min_gap_ms", "passed"))
 
 
 def race_timeline(spark: SparkSession, raw_root: str) -> DataFrame:
