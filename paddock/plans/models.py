@@ -18,9 +18,9 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.dedup import best_lap_times
+from paddock.operators.running import best_laps_in_chunks, overlapping_chunks
 from paddock.plans.careers import known_results
-from paddock.session import checkpoint_root
+from paddock.session import checkpoint_root, stored
 from paddock.sources.feeds import RawFeeds
 
 
@@ -126,28 +126,27 @@ def lap_time_model(spark: SparkSession, raw_root: str, every: int = 10) -> DataF
     neighbouring known laps and their median in the race, all computed on
     training laps only; a linear model is fitted on the training laps.
     """
-    laps = (best_lap_times(RawFeeds(spark, raw_root).lap_times)
-            .select("raceId", "driverId", "lap", F.col("milliseconds").cast("double").alias("ms")))
+    laps = stored(best_laps_in_chunks(RawFeeds(spark, raw_root).lap_times), "best-laps").select(
+        "raceId", "driverId", "lap", F.col("milliseconds").cast("double").alias("ms"))
     held_out = F.col("lap") % every == 0
-    train = laps.where(~held_out)
-    medians = train.groupBy("raceId", "driverId").agg(F.median("ms").alias("drv_median"))
-    race_medians = train.groupBy("raceId").agg(F.median("ms").alias("race_median"))
-    known = train.select("raceId", "driverId", "lap", "ms")
-    prev = known.select("raceId", "driverId", (F.col("lap") + 1).alias("lap"),
-                        F.col("ms").alias("prev_ms"))
-    nxt = known.select("raceId", "driverId", (F.col("lap") - 1).alias("lap"),
-                       F.col("ms").alias("next_ms"))
-    rows = (laps.join(prev, ["raceId", "driverId", "lap"], "left")
-            .join(nxt, ["raceId", "driverId", "lap"], "left")
-            .join(medians, ["raceId", "driverId"], "left")
-            .join(race_medians, "raceId", "left"))
+    known = F.when(~held_out, F.col("ms"))
+    near = overlapping_chunks(laps.withColumn("known", known), "lap", before=1, after=1)
+    by_lap = Window.partitionBy("raceId", "driverId", "_chunk").orderBy("lap")
+    rows = (near.withColumn("prev_ms", F.max("known").over(by_lap.rangeBetween(-1, -1)))
+            .withColumn("next_ms", F.max("known").over(by_lap.rangeBetween(1, 1))).where("_own"))
+
     # A race without any training lap takes the median over all training laps.
-    overall = train.agg(F.percentile_approx("ms", 0.5)).first()[0]
-    base = F.coalesce("drv_median", "race_median", F.lit(overall).cast("double"))
-    data = _materialized(rows.select("raceId", "driverId", "lap", "ms", held_out.alias("held_out"),
-                       F.coalesce("prev_ms", base).alias("prev_ms"),
-                       F.coalesce("next_ms", base).alias("next_ms"),
-                       base.alias("drv_median")))
+    overall = laps.where(~held_out).agg(F.percentile_approx("ms", 0.5)).first()[0]
+    medians = laps.groupBy("raceId", "driverId").agg(F.median(known).alias("drv_median"))
+    race_medians = laps.groupBy("raceId").agg(F.median(known).alias("race_median"))
+    bases = medians.join(race_medians, "raceId").select("raceId", "driverId", F.coalesce(
+        "drv_median", "race_median", F.lit(overall).cast("double")).alias("drv_median"))
+    # One line per chunk of laps, so that the laps stay where their neighbours were found.
+    bases = near.select("raceId", "driverId", "_chunk").distinct().join(bases, ["raceId", "driverId"])
+    data = stored(rows.join(bases, ["raceId", "driverId", "_chunk"]).select(
+        "raceId", "driverId", "lap", "ms", held_out.alias("held_out"),
+        F.coalesce("prev_ms", "drv_median").alias("prev_ms"),
+        F.coalesce("next_ms", "drv_median").alias("next_ms"), "drv_median"), "lap-features")
     model = Pipeline(stages=[
         VectorAssembler(inputCols=["prev_ms", "next_ms", "drv_median"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="ms", loss="huber"),
