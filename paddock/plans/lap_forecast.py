@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.dedup import best_lap_times
-from paddock.operators.running import exact_median
+from paddock.operators.running import best_laps_in_chunks, exact_median
 from paddock.session import stored
 from paddock.sources.feeds import RawFeeds
 
@@ -75,7 +74,7 @@ def lap_time_model_by_circuit(spark: SparkSession, raw_root: str, test_from: int
     earlier races.  Without any earlier season the prediction is ``default_ms``.
     """
     raw = RawFeeds(spark, raw_root)
-    laps = best_lap_times(raw.lap_times)
+    laps = stored(best_laps_in_chunks(raw.lap_times).drop("_chunk", "_own"), "best-laps")
     lengths = raw.race_layouts.where(F.col("lengthKm") > 0).groupBy("raceId").agg(F.max("lengthKm").alias("km"))
     races = stored(
         raw.races.select("raceId", "circuitId", F.col("year").alias("season")).join(lengths, "raceId", "left")
