@@ -36,7 +36,7 @@ def test_refresh_rebuilds_only_what_is_older_than_its_inputs(spark, data_dir, tm
     raw, target = tmp_path / "raw", str(tmp_path / "target")
     raw.mkdir()
     for feed in FEED_NAMES:
-        shutil.copy(f"{data_dir}/sf0.001/{feed}.parquet", raw)
+        shutil.copyfile(f"{data_dir}/sf0.001/{feed}.parquet", raw / f"{feed}.parquet")
 
     def builds():
         return {t: build_of(spark, jobs.table_path(target, t)).build for t in jobs.ALL_TABLES}
