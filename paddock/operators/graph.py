@@ -1,8 +1,8 @@
 """Iterative graph algorithms as DataFrame loops.
 
-Each loop builds a few iterations lazily, then checkpoints the state (to the
-session's shared checkpoint folder, which survives executor loss and cuts
-the lineage) and computes one scalar convergence measure.  No edge list of
+Each loop stores its state after every iteration (in the session's shared
+checkpoint folder, which survives executor loss and cuts the lineage) and
+computes a few scalars that tell how far it has converged.  No edge list of
 all pairs is ever built: race orderings are handled with suffix and prefix
 sums over each race's distinct places, and group membership with a
 bipartite (member, group) table.
@@ -10,10 +10,13 @@ bipartite (member, group) table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.session import checkpoint_root
+from paddock.session import checkpoint_root, stored
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -22,8 +25,8 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 
 def _race_entries(entries: DataFrame) -> DataFrame:
-    """Entries hash-partitioned by race and materialized once, so every
-    iteration's per-race windows run without a shuffle of the entries."""
+    """Entries with what stays the same in every iteration, stored once: how many
+    entries are ahead in the race, how many share the place, and whether it is the last."""
     last = Window.partitionBy("race")
     same = Window.partitionBy("race", "place")
     ahead = Window.partitionBy("race").orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
@@ -31,7 +34,58 @@ def _race_entries(entries: DataFrame) -> DataFrame:
               .withColumn("ahead", F.count(F.lit(1)).over(ahead))
               .withColumn("at_place", F.count(F.lit(1)).over(same))
               .withColumn("is_last", F.col("place") == F.max("place").over(last)))
-    return _checkpointed(shaped)
+    return stored(shaped, "race-entries")
+
+
+def _mixing_weights(products: np.ndarray) -> np.ndarray:
+    """Weights with sum 1 for which the weighted sum of some vectors is shortest, from
+    the vectors' inner products."""
+    scale = 1 / np.sqrt(np.diag(products))
+    weights = scale * np.linalg.lstsq(products * np.outer(scale, scale), scale, rcond=1e-13)[0]
+    return weights / weights.sum()
+
+
+def fixed_point(nodes: DataFrame, start: float, update: Callable[[DataFrame], DataFrame],
+                distance: Callable[[Column], Column], tol: float, max_iter: int, depth: int = 8) -> DataFrame:
+    """(node, value): the values that ``update`` no longer changes.
+
+    ``update`` takes ``nodes`` with a column ``value`` and returns (node, updated).
+    ``distance`` aggregates the nodes' changes to one number; the values of the
+    first update whose distance is below ``tol`` are returned.
+
+    Most of the work is in the updates, so few should be needed.  Each one
+    therefore starts from a mix of the last ``depth`` results, weighted so that
+    their changes cancel out best (Anderson mixing).  The results are kept with
+    their node and only the changes' inner products reach the driver.  Where a
+    mix leads away from the solution, it begins anew from the last result.
+    """
+    def past(name: str, i: int) -> Column:
+        return F.col(name)[i]
+
+    columns = nodes.columns
+    none = F.array().cast("array<double>")
+    current = nodes.select(*columns, F.lit(start).alias("value"), none.alias("results"), none.alias("changes"))
+    products, least = np.zeros((0, 0)), np.inf
+    for _ in range(max_iter):
+        change = F.col("updated") - F.col("value")
+        kept = len(products[:depth - 1])
+        current = stored(
+            current.join(update(current.select(*columns, "value")), "node").select(
+                *columns, *[F.concat(F.array(newest), F.slice(name, 1, kept)).alias(name)
+                            for name, newest in (("results", F.col("updated")), ("changes", change))]),
+            "iteration")
+        newest = past("changes", 0)
+        moved, *row = current.agg(distance(newest), *[F.sum(newest * past("changes", i)) for i in range(kept + 1)]).first()
+        if moved is None or moved < tol:  # None: no nodes
+            return current.select("node", past("results", 0).alias("value"))
+        products = np.block([[np.array([[row[0]]]), np.array([row[1:]])],
+                             [np.array([row[1:]]).T, products[:kept, :kept]]])
+        if row[0] > 4 * least:
+            products = products[:1, :1]
+        least = min(least, row[0])
+        mix = sum(past("results", i) * float(w) for i, w in enumerate(_mixing_weights(products)))
+        current = current.withColumn("value", mix)
+    raise RuntimeError(f"values did not settle within {max_iter} updates")
 
 
 def pagerank_over_places(entries: DataFrame, damping: float = 0.85, tol: float = 1e-9,
@@ -88,8 +142,7 @@ def pagerank_over_places(entries: DataFrame, damping: float = 0.85, tol: float =
     return scores.select("node", "score")
 
 
-def plackett_luce(entries: DataFrame, prior: float = 1.0, tol: float = 1e-6, check_every: int = 5,
-                  max_iter: int = 2000) -> DataFrame:
+def plackett_luce(entries: DataFrame, prior: float = 1.0, tol: float = 1e-7, max_iter: int = 2000) -> DataFrame:
     """Plackett-Luce strengths from race orderings by the MM algorithm.
 
     ``entries`` has (race, node, place).  Each race is a sequence of choices:
@@ -99,47 +152,31 @@ def plackett_luce(entries: DataFrame, prior: float = 1.0, tol: float = 1e-6, che
     1 / (strength at or behind that place)), where wins_i counts i's races
     in which someone is placed behind i; the prior (a Gamma prior) keeps
     drivers who never beat anyone finite.  Both sums are range-frame
-    windows over the race-partitioned entries.  Every ``check_every`` updates
-    the strengths are scaled to the mean that they have at the optimum, which
-    is 1 plus (wins less places won) / (prior * nodes), so 1 without ties;
-    the fit ends when no strength has changed by more than the share ``tol``
-    since the last scaling.  Returns (node, strength, races).
+    windows over the race's entries.  The fit works on the strengths' logarithms
+    and ends when an update changes no strength by more than the share ``tol``
+    (see ``fixed_point``).  Returns (node, strength, races).
     """
     rows = _race_entries(entries)
-    totals = _checkpointed(rows.groupBy("node").agg(
+    totals = stored(rows.groupBy("node").agg(
         F.count(F.when(~F.col("is_last"), True)).alias("wins"),
-        F.countDistinct("race").alias("races")))
-    shared_wins = rows.where(~F.col("is_last")).agg(F.sum(1 - 1 / F.col("at_place"))).first()[0] or 0.0
-    best_mean = 1 + shared_wins / (prior * max(1, totals.count()))
-    gamma = _checkpointed(totals.select("node", F.lit(1.0).alias("gamma")))
+        F.countDistinct("race").alias("races")), "nodes")
+    # One term per distinct place: each of the place's entries carries 1/at_place of it.
+    shares = rows.select("race", "node", "place",
+                         F.when(F.col("is_last"), 0.0).otherwise(1 / F.col("at_place")).alias("share"))
     at_or_behind = Window.partitionBy("race").orderBy(F.col("place").desc()).rangeBetween(
         Window.unboundedPreceding, 0)
     up_to = Window.partitionBy("race").orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
 
-    def update(gamma: DataFrame) -> DataFrame:
-        pool = rows.join(gamma, "node").withColumn("pool", F.sum("gamma").over(at_or_behind))
-        # One term per distinct place: each of the place's entries carries 1/at_place of it.
-        term = F.when(~F.col("is_last"), 1.0 / (F.col("pool") * F.col("at_place"))).otherwise(0.0)
-        exposure = (pool.withColumn("acc", F.sum(term).over(up_to))
+    def update(current: DataFrame) -> DataFrame:
+        exposure = (shares.join(current.select("node", F.exp("value").alias("gamma")), "node")
+                    .withColumn("pool", F.sum("gamma").over(at_or_behind))
+                    .withColumn("acc", F.sum(F.col("share") / F.col("pool")).over(up_to))
                     .groupBy("node").agg(F.sum("acc").alias("acc")))
-        return totals.join(exposure, "node").select(
-            "node", ((prior + F.col("wins")) / (prior + F.col("acc"))).alias("gamma"))
-
-    for _ in range(0, max_iter, check_every):
-        before = gamma.withColumnRenamed("gamma", "before")
-        for _ in range(check_every):
-            gamma = update(gamma)
-        gamma = _checkpointed(gamma)
-        mean = gamma.agg(F.avg("gamma")).first()[0]
-        if mean is None:  # no entries
-            break
-        gamma = gamma.withColumn("gamma", F.col("gamma") * (best_mean / mean))
-        change = gamma.join(before, "node").agg(F.max(F.abs(F.col("gamma") / F.col("before") - 1))).first()[0]
-        if change < tol:
-            break
-    else:
-        raise RuntimeError(f"Plackett-Luce strengths did not settle within {max_iter} steps")
-    return totals.join(gamma, "node").select("node", F.col("gamma").alias("strength"), "races")
+        return current.join(exposure, "node").select(
+            "node", F.log((prior + F.col("wins")) / (prior + F.col("acc"))).alias("updated"))
+
+    fitted = fixed_point(totals.select("node", "wins"), 0.0, update, lambda change: F.max(F.abs(change)), tol, max_iter)
+    return totals.join(fitted, "node").select("node", F.exp("value").alias("strength"), "races")
 
 
 def min_label_components(membership: DataFrame, max_rounds: int = 100) -> DataFrame:

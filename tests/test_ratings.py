@@ -104,3 +104,12 @@ def test_pagerank_job_sums_to_one(spark, data_dir):
     scores = ratings.driver_pagerank(spark, f"{data_dir}/sf0.001")
     total = scores.agg({"score": "sum"}).first()[0]
     assert total == pytest.approx(1.0, abs=1e-6)
+
+
+# Made-up races in which 13 drivers only meet their neighbours, so that plain updates settle slowly.
+CHAIN = [(2 * i + k, i + (j + k) % 2, j + 1) for i in range(12) for k in range(2 - i % 2) for j in range(2)]
+
+
+def test_strengths_settle_in_few_passes_over_the_races(spark):
+    df = spark.createDataFrame(CHAIN, "race INT, node BIGINT, place INT")
+    assert plackett_luce(df, tol=1e-10, max_iter=40).count() == 13
