@@ -89,7 +89,7 @@ def fixed_point(nodes: DataFrame, start: float, update: Callable[[DataFrame], Da
 
 
 def pagerank_over_places(entries: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-                         check_every: int = 4, max_iter: int = 2000) -> DataFrame:
+                         max_iter: int = 2000) -> DataFrame:
     """PageRank where, in every race, each placed entry links to every entry
     placed strictly ahead of it (weight 1 per race).
 
@@ -98,48 +98,28 @@ def pagerank_over_places(entries: DataFrame, damping: float = 0.85, tol: float =
     its races; its in-flow from one race is the sum of score / out-weight
     over entries placed strictly behind it there -- a range-frame window
     over the race, so links are never listed.  Nodes are those with at
-    least one link end.  Each iteration materializes the scores (a
-    checkpoint) and joins them to the race-partitioned entries by node;
-    Spark broadcasts the score table while it is under the broadcast size
-    threshold and shuffles otherwise.  Returns (node, score), scores summing
-    to 1, iterated until one iteration's summed absolute change is below
-    ``tol``.
+    least one link end.  Returns (node, score), scores summing to 1, once one
+    update's summed absolute change is below ``tol`` (see ``fixed_point``).
     """
-    shaped = _race_entries(entries)
-    linked = shaped.where((F.col("ahead") > 0) | ~F.col("is_last"))
-    nodes = _checkpointed(linked.groupBy("node").agg(
-        F.sum("ahead").cast("double").alias("out_weight")))
-    races = _checkpointed(linked.join(nodes, "node").select("race", "node", "place", "out_weight")
-                          .repartition("race"))
+    linked = _race_entries(entries).where((F.col("ahead") > 0) | ~F.col("is_last"))
+    nodes = stored(linked.groupBy("node").agg(F.sum("ahead").cast("double").alias("out_weight")), "nodes")
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
     behind = Window.partitionBy("race").orderBy(F.col("place").desc()).rangeBetween(
         Window.unboundedPreceding, -1)
 
-    def step(current: DataFrame) -> DataFrame:
+    def update(current: DataFrame) -> DataFrame:
         dangling = (current.where(F.col("out_weight") == 0)
-                    .select(F.coalesce(F.sum("score"), F.lit(0.0))).scalar())
-        flow = F.when(F.col("out_weight") > 0, F.col("score") / F.col("out_weight")).otherwise(0.0)
-        received = (races.join(current.select("node", "score"), "node")
-                    .withColumn("inflow", F.coalesce(F.sum(flow).over(behind), F.lit(0.0)))
-                    .groupBy("node").agg(F.sum("inflow").alias("inflow")))
-        return (current.select("node", "out_weight").join(received, "node", "left")
-                .select("node", "out_weight",
-                        ((1 - damping) / n + damping * (F.coalesce("inflow", F.lit(0.0))
-                                                        + dangling / n)).alias("score")))
-
-    scores = _checkpointed(nodes.select("node", "out_weight", F.lit(1.0 / n).alias("score")))
-    for i in range(1, max_iter + 1):
-        previous, scores = scores, _checkpointed(step(scores))
-        if i % check_every == 0:
-            change = (scores.join(previous.select("node", F.col("score").alias("before")), "node")
-                      .select(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0])
-            if change < tol:
-                break
-    else:
-        raise RuntimeError(f"PageRank did not settle within {max_iter} steps")
-    return scores.select("node", "score")
+                    .select(F.coalesce(F.sum("value"), F.lit(0.0))).scalar())
+        flow = F.when(F.col("out_weight") > 0, F.col("value") / F.col("out_weight")).otherwise(0.0)
+        return (linked.select("race", "node", "place").join(current.select("node", flow.alias("flow")), "node")
+                .withColumn("inflow", F.coalesce(F.sum("flow").over(behind), F.lit(0.0)))
+                .groupBy("node").agg(F.sum("inflow").alias("inflow"))
+                .select("node", ((1 - damping) / n + damping * (F.col("inflow") + dangling / n)).alias("updated")))
+
+    scores = fixed_point(nodes, 1.0 / n, update, lambda change: F.sum(F.abs(change)), tol, max_iter)
+    return scores.withColumnRenamed("value", "score")
 
 
 def plackett_luce(entries: DataFrame, prior: float = 1.0, tol: float = 1e-7, max_iter: int = 2000) -> DataFrame:

@@ -113,3 +113,8 @@ CHAIN = [(2 * i + k, i + (j + k) % 2, j + 1) for i in range(12) for k in range(2
 def test_strengths_settle_in_few_passes_over_the_races(spark):
     df = spark.createDataFrame(CHAIN, "race INT, node BIGINT, place INT")
     assert plackett_luce(df, tol=1e-10, max_iter=40).count() == 13
+
+
+def test_pagerank_settles_in_few_passes_over_the_races(spark):
+    df = spark.createDataFrame(CHAIN, "race INT, node BIGINT, place INT")
+    assert pagerank_over_places(df, max_iter=40).count() == 13
