@@ -5,6 +5,8 @@ All inputs are made up for the test.
 
 from __future__ import annotations
 
+import json
+
 from paddock.sources import feeds, files
 
 
@@ -52,3 +54,24 @@ def test_multiline_json_folder_reads_every_document(spark, tmp_path):
     rows = files.read_json(spark, str(folder), feeds.QUALIFYING, multi_line=True).collect()
     assert sorted(r.qualifyId for r in rows) == [1, 2, 3]
     assert [r.q2 for r in rows if r.qualifyId == 2] == [""]
+
+
+def test_one_large_json_array_is_read_by_several_tasks(spark, tmp_path):
+    path = tmp_path / "stops.json"
+    stops = [{"raceId": i, "driverId": 1, "stop": 1, "lap": "x" if i == 7 else i, "time": 'a "},{" ] }',
+              "duration": 25.5} for i in range(3000)]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        for indent in (None, 2):
+            lines = ",\n".join(json.dumps(stop, indent=indent) for stop in stops)
+            path.write_text(f"[\n{lines}\n]\n")
+            read = files.read_json(spark, str(path), feeds.PIT_STOPS, multi_line=True)
+            assert read.rdd.getNumPartitions() > 3
+            whole = spark.read.schema(feeds.PIT_STOPS).json(str(path), multiLine=True)
+            assert sorted(map(str, read.collect())) == sorted(map(str, whole.collect()))
+            assert read.where("lap = raceId and time like '%] }'").count() == 2999
+        path.write_text("[]")
+        assert files.read_json(spark, str(path), feeds.PIT_STOPS, multi_line=True).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
