@@ -65,12 +65,12 @@ def test_one_large_json_array_is_read_by_several_tasks(spark, tmp_path):
     try:
         for indent in (None, 2):
             lines = ",\n".join(json.dumps(stop, indent=indent) for stop in stops)
-            path.write_text(f"[\n{lines}\n]\n")
+            path.write_text(f"[\n{lines}\n]\n".replace("25.5", "25.500"))
             read = files.read_json(spark, str(path), feeds.PIT_STOPS, multi_line=True)
             assert read.rdd.getNumPartitions() > 3
             whole = spark.read.schema(feeds.PIT_STOPS).json(str(path), multiLine=True)
             assert sorted(map(str, read.collect())) == sorted(map(str, whole.collect()))
-            assert read.where("lap = raceId and time like '%] }'").count() == 2999
+            assert read.where("lap = raceId and time like '%] }' and duration = '25.500'").count() == 2999
         path.write_text("[]")
         assert files.read_json(spark, str(path), feeds.PIT_STOPS, multi_line=True).count() == 0
     finally:
