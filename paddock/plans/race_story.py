@@ -42,8 +42,9 @@ def tyre_wear_curves(spark: SparkSession, raw_root: str) -> DataFrame:
     laps = sets_in_use(best_lap_times(raw.lap_times), raw.tyre_sets)
     best = (laps.groupBy("raceId", "driverId", "tyres.first_lap")
             .agg(F.min("milliseconds").alias("best_ms")))
+    # One row per set is few enough to be hashed, so that the laps need no sorting.
     lost = (laps.withColumn("first_lap", F.col("tyres.first_lap"))
-            .join(best, ["raceId", "driverId", "first_lap"])
+            .join(best.hint("shuffle_hash"), ["raceId", "driverId", "first_lap"])
             .select(F.col("tyres.compound").alias("compound"),
                     (F.col("tyres.age").cast("bigint") + F.col("lap") - F.col("first_lap") + 1).alias("tyre_age"),
                     (F.col("milliseconds") - F.col("best_ms")).alias("loss")))

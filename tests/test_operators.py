@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from paddock.operators.dedup import best_lap_times
 from paddock.operators.ranking import rank_by_value
 from paddock.operators.running import (best_laps_in_chunks, consecutive_runs, exact_median, latest_event,
                                        minimum_before, previous_value, running_sum)
@@ -96,3 +97,13 @@ def test_laps_gathered_by_chunk_move_once(spark):
         Window.partitionBy("raceId", "driverId", "_chunk").orderBy("lap")))
     plan = beside._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_best_lap_times_are_found_after_the_laps_moved(spark):
+    """Nearly every lap is distinct, so no task may gather its laps in a hash table before the shuffle."""
+    rows = [(1, 1, 1, 900), (1, 1, 1, 800), (1, 1, 1, 800), (1, 1, 1, None), (1, 1, 2, None), (1, None, 3, 70),
+            (1, None, 3, 60), (2, 1, 1, 5)]
+    best = best_lap_times(spark.createDataFrame(rows, "raceId BIGINT, driverId BIGINT, lap INT, milliseconds INT"))
+    assert sorted(map(tuple, best.collect()), key=str) == sorted([(1, 1, 1, 800), (1, None, 3, 60), (2, 1, 1, 5)], key=str)
+    plan = best._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in plan
