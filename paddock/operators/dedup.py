tyre_wear_curves: move the laps once to find their tyres

Symptom: the query wrote 571 MB and read 910 MB in shuffles for 80 MB of input.
Evidence: laps moved to drop copies, again to find their tyre set, and again to find each set's best lap.
Fix: laps are moved once, by chunk; the as-of join carries each set's best time along, and copies are dropped in place.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1324 -> 736 s, shuffle 6.26 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.41 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 503 -> 168 MB; at 6 GB of input CPU 6140 -> 3009 s, shuffle 42.04 -> 12.53 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.40 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 1102 -> 704 s, shuffle 5.08 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.50 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 503 -> 170 MB.

@@ -38,19 +38,22 @@ def reduce_laps(laps: DataFrame, race: str = "raceId", driver: str = "driverId",
 
 
 def best_lap_times(laps: DataFrame, race: str = "raceId", driver: str = "driverId",
-                   lap: str = "lap") -> DataFrame:
+                   lap: str = "lap", keep: tuple[str, ...] = ()) -> DataFrame:
     """(race, driver, lap, milliseconds) with each lap's smallest recorded time;
-    laps without any time drop out.
+    laps without any time drop out.  ``keep`` names further columns, which must
+    be alike in all copies of a lap.
 
     Equal to ``reduce_laps`` followed by dropping NULL times, for jobs that
     need only the time.  Hardly any laps repeat, so combining them before the
     shuffle would only fill a hash table with nearly every lap that a task
-    reads.  The laps move first and are then sorted, which can spill.
+    reads.  The laps move first and are then sorted, which can spill.  Laps that
+    already lie by their ``_chunk`` stay where they are.
     """
-    copies = Window.partitionBy(race, driver, lap).orderBy("milliseconds")
-    return (laps.where(F.col("milliseconds").isNotNull()).select(race, driver, lap, "milliseconds")
+    chunk = [name for name in laps.columns if name == "_chunk"]
+    copies = Window.partitionBy(race, driver, *chunk, lap).orderBy("milliseconds")
+    return (laps.where(F.col("milliseconds").isNotNull()).select(race, driver, lap, "milliseconds", *chunk, *keep)
             .withColumn("_quicker", F.lag("milliseconds").over(copies))
-            .where(F.col("_quicker").isNull()).drop("_quicker"))
+            .where(F.col("_quicker").isNull()).drop("_quicker", *chunk))
 
 
 def reduce_lap_positions(laps: DataFrame, race: str = "raceId", driver: str = "driverId",

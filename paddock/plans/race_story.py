@@ -22,7 +22,8 @@ def compound_name(compound: Column | str = "compound") -> Column:
 
 def sets_in_use(laps: DataFrame, tyre_sets: DataFrame) -> DataFrame:
     """``laps`` with the driver's latest tyre set as ``tyres`` (compound, age when
-    fitted, first lap); laps before the first known set drop out.
+    fitted, first lap) and the set's best time as ``best_ms``; laps before the
+    first known set drop out.
 
     Of several sets fitted on one lap, the one with the alphabetically smallest
     compound (unknown last), then the smallest age counts.
@@ -32,22 +33,20 @@ def sets_in_use(laps: DataFrame, tyre_sets: DataFrame) -> DataFrame:
               .agg(F.min(F.struct(name.isNull().alias("unknown"), name.alias("compound"),
                                   F.coalesce("ageLaps", F.lit(0)).alias("age"),
                                   F.col("firstLap").alias("first_lap"))).alias("fitted")))
-    return (latest_event(laps, fitted, ["raceId", "driverId"], "lap", "fitted", "tyres")
+    return (latest_event(laps, fitted, ["raceId", "driverId"], "lap", "fitted", "tyres",
+                         least=("milliseconds", "best_ms"))
             .where(F.col("tyres").isNotNull()))
 
 
 def tyre_wear_curves(spark: SparkSession, raw_root: str) -> DataFrame:
     """The median time lost against a set's best lap, per compound and age of the set in laps."""
     raw = RawFeeds(spark, raw_root)
-    laps = sets_in_use(best_lap_times(raw.lap_times), raw.tyre_sets)
-    best = (laps.groupBy("raceId", "driverId", "tyres.first_lap")
-            .agg(F.min("milliseconds").alias("best_ms")))
-    # One row per set is few enough to be hashed, so that the laps need no sorting.
-    lost = (laps.withColumn("first_lap", F.col("tyres.first_lap"))
-            .join(best.hint("shuffle_hash"), ["raceId", "driverId", "first_lap"])
-            .select(F.col("tyres.compound").alias("compound"),
-                    (F.col("tyres.age").cast("bigint") + F.col("lap") - F.col("first_lap") + 1).alias("tyre_age"),
-                    (F.col("milliseconds") - F.col("best_ms")).alias("loss")))
+    timed = raw.lap_times.where(F.col("milliseconds").isNotNull())
+    # Copies of a lap share its tyres and are dropped where the laps lie by then.
+    laps = best_lap_times(sets_in_use(timed, raw.tyre_sets), keep=("tyres", "best_ms"))
+    lost = laps.select(F.col("tyres.compound").alias("compound"),
+                       (F.col("tyres.age").cast("bigint") + F.col("lap") - F.col("tyres.first_lap") + 1).alias("tyre_age"),
+                       (F.col("milliseconds") - F.col("best_ms")).alias("loss"))
     return (exact_median(lost, ["compound", "tyre_age"], "loss", "median_loss_ms", count="laps")
             .select("compound", "tyre_age", "laps", "median_loss_ms"))
 

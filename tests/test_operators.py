@@ -107,3 +107,39 @@ def test_best_lap_times_are_found_after_the_laps_moved(spark):
     assert sorted(map(tuple, best.collect()), key=str) == sorted([(1, 1, 1, 800), (1, None, 3, 60), (2, 1, 1, 5)], key=str)
     plan = best._jdf.queryExecution().sparkPlan().toString()
     assert "Aggregate" not in plan
+
+
+def test_events_and_their_least_values_reach_over_chunks(spark):
+    """An as-of join needs no join, and copies of a lap are then found without moving the laps again."""
+    rng = random.Random(3)
+    # Made-up laps with copies, gaps longer than a chunk and rows without a key or a time.
+    laps = [(race, 7, lap, rng.choice([None, *range(60, 99)])) for race in (1, 2, 3) for lap in rng.choices(range(1, 60), k=40)]
+    laps += [(1, None, 5, 50), (None, 7, 5, 50), (1, 7, None, 50), (2, 8, 30, 70)]
+    events = {(race, 7, lap): f"set {race}.{lap}" for race in (1, 2) for lap in (6, 8, 9, 30, 70)}
+    marks = [(*place, what) for place, what in events.items()]
+    found = latest_event(spark.createDataFrame(laps, "raceId INT, driverId INT, lap INT, milliseconds INT"),
+                         spark.createDataFrame(marks, "raceId INT, driverId INT, lap INT, what STRING"),
+                         ["raceId", "driverId"], "lap", "what", "tyres", chunk=4, least=("milliseconds", "best"))
+
+    def event(race, driver, lap):
+        return max((e for e in events if e[:2] == (race, driver) and e[2] <= lap), default=None)
+
+    keyed = [row for row in laps if None not in row[:3]]
+    low = {}
+    for *place, ms in keyed:
+        if ms is not None:
+            group = (*place[:2], event(*place))
+            low[group] = min(ms, low.get(group, ms))
+    want = [(*row, events.get(event(*row[:3])), low.get((*row[:2], event(*row[:3])))) for row in keyed]
+    columns = ["raceId", "driverId", "lap", "milliseconds", "tyres", "best"]
+    assert sorted(map(tuple, found.select(columns).collect()), key=str) == sorted(want, key=str)
+
+    best = best_lap_times(found, keep=("tyres", "best"))
+    quickest = {}
+    for row in want:
+        if row[3] is not None:
+            quickest[row[:3]] = min(row, quickest.get(row[:3], row), key=lambda r: r[3])
+    assert sorted(map(tuple, best.select(columns).collect()), key=str) == sorted(quickest.values(), key=str)
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (found, best)]
+    assert "Join" not in plans[0]
+    assert plans[0].count("Exchange hashpartitioning") == plans[1].count("Exchange hashpartitioning")
