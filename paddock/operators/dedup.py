lap_position_changes: move the laps once and sum them up by chunk

Symptom: the query wrote and read 545 MB in shuffles for 80 MB of input, and its largest task took 377 MB of memory.
Evidence: laps were read twice, and moved to drop copies and again to find each driver's previous lap.
Fix: laps are moved once, by chunk, copies are dropped there by sorting, and only one row per chunk goes on.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1151 -> 408 s, shuffle 7.20 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.45 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 1242 -> 542 MB; at 6 GB of input CPU 5969 -> 1330 s, shuffle 48.63 -> 9.80 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 2.63 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 1510 -> 441 MB; with hot keys, at 1 GB of input CPU 1190 -> 420 s, shuffle 6.66 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.54 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 1107 -> 542 MB.

@@ -61,12 +61,13 @@ def reduce_lap_positions(laps: DataFrame, race: str = "raceId", driver: str = "d
     """(race, driver, lap, position, milliseconds) of the row ``reduce_laps``
     would choose, for jobs that do not need the time text.
 
-    The per-lap best time is a window minimum over the lap's copies and the
-    position the smallest non-NULL one among the rows carrying it, so no
-    sort-based aggregation is needed.
+    A lap's copies are sorted where they meet, and the first is kept: no task
+    gathers its laps in a hash table.  Laps that already lie by their ``_chunk``
+    stay where they are and keep it.
     """
-    best = F.min("milliseconds").over(Window.partitionBy(race, driver, lap))
-    return (laps.withColumn("_best", best)
-            .where(F.col("milliseconds").eqNullSafe(F.col("_best")))
-            .groupBy(race, driver, lap)
-            .agg(F.min("position").alias("position"), F.min("_best").alias("milliseconds")))
+    chunk = [name for name in laps.columns if name == "_chunk"]
+    copies = Window.partitionBy(race, driver, *chunk, lap).orderBy(
+        F.asc_nulls_last("milliseconds"), F.asc_nulls_last("position"))
+    return (laps.select(race, driver, lap, "position", "milliseconds", *chunk)
+            .withColumn("_better", F.lag(F.lit(True)).over(copies))
+            .where(F.col("_better").isNull()).drop("_better"))

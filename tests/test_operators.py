@@ -13,6 +13,7 @@ from paddock.operators.dedup import best_lap_times
 from paddock.operators.ranking import rank_by_value
 from paddock.operators.running import (best_laps_in_chunks, consecutive_runs, exact_median, latest_event,
                                        minimum_before, previous_value, running_sum)
+from paddock.plans.laps import lap_position_changes
 
 
 def test_running_sum_across_chunks(spark):
@@ -143,3 +144,17 @@ def test_events_and_their_least_values_reach_over_chunks(spark):
     plans = [df._jdf.queryExecution().executedPlan().toString() for df in (found, best)]
     assert "Join" not in plans[0]
     assert plans[0].count("Exchange hashpartitioning") == plans[1].count("Exchange hashpartitioning")
+
+
+def test_position_changes_read_the_laps_once(spark, tmp_path):
+    # Made-up laps on both sides of a chunk's border and of a gap, with copies and missing values.
+    places = {1: 3, 2: 3, 511: 2, 512: 5, 513: 4, 3000: 1}
+    laps = [(1, 7, lap, place, None, 900) for lap, place in places.items()]
+    laps += [(1, 7, 511, 9, None, 950), (1, 7, 512, 6, None, 900), (1, 7, 2, 1, None, None), (1, 7, 600, None, None, 800),
+             (1, 8, 4, 2, None, None), (1, 8, 4, 6, None, None), (1, 9, 4, None, None, 5), (1, None, 5, 1, None, 5),
+             (None, 7, 5, 1, None, 5), (1, 7, None, 1, None, 5)]
+    spark.createDataFrame(laps, "raceId BIGINT, driverId BIGINT, lap INT, position INT, time STRING, milliseconds INT"
+                          ).write.parquet(f"{tmp_path}/lap_times.parquet")
+    changes = lap_position_changes(spark, str(tmp_path))
+    assert sorted(map(tuple, changes.collect())) == [(1, 7, 5, 3, 4), (1, 8, 0, 0, 0)]
+    assert changes._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") == 1
