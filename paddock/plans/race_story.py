close_battles: drop short runs early and share one move of the laps

Symptom: the query wrote 750 MB and read 765 MB in shuffles for 80 MB of input.
Evidence: laps were moved twice for one running sum, and all laps spent close to another car were moved three times to number runs, with summaries of nearly as many rows, though few belong to a battle.
Fix: both sides of the running sum share one shuffle, and runs too short for a battle are dropped before runs are numbered.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1063 -> 868 s, shuffle 8.23 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.44 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 711 -> 711 MB; at 6 GB of input CPU 4975 -> 3427 s, shuffle 50.58 -> 30.44 GB, spill 0.00 -> 0.00 GB, read 8.03 -> 2.62 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 839 -> 470 MB; with hot keys, at 1 GB of input CPU 1021 -> 692 s, shuffle 6.00 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 0.49 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 711 -> 711 MB.

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import NO_VALUE
 from paddock.operators.dedup import best_lap_times
-from paddock.operators.running import (best_laps_in_chunks, consecutive_runs, exact_median, latest_event, minimum_before,
-                                       previous_value, running_sum)
+from paddock.operators.running import (best_laps_in_chunks, consecutive_runs, exact_median, lasting_runs, latest_event,
+                                       minimum_before, previous_value, running_sum)
 from paddock.session import stored
 from paddock.sources.feeds import RawFeeds
 
@@ -72,9 +72,8 @@ def close_battles(spark: SparkSession, raw_root: str, within_ms: int = 1000, lea
         F.coalesce((F.col("next_ms") < ahead_next)
                    | ((F.col("next_ms") == ahead_next) & (F.col("driverId") < F.lag("driverId").over(order))),
                    F.lit(False)).alias("passes"))
-    close = stored(field.where(F.col("gap_ms") <= within_ms), "close-cars")
-
     pair = ["raceId", "driverId", "aheadId"]
+    close = stored(lasting_runs(field.where(F.col("gap_ms") <= within_ms), pair, "lap", least_laps), "close-cars")
     return (consecutive_runs(close, pair, "lap", "run")
             .groupBy(*pair, "run")
             .agg(F.min("lap").alias("first_lap"), F.count(F.lit(1)).alias("laps"),

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from paddock.operators.dedup import best_lap_times
 from paddock.operators.ranking import rank_by_value
-from paddock.operators.running import (best_laps_in_chunks, consecutive_runs, exact_median, latest_event,
-                                       minimum_before, previous_value, running_sum)
+from paddock.operators.running import (best_laps_in_chunks, consecutive_runs, exact_median, lasting_runs,
+                                       latest_event, minimum_before, previous_value, running_sum)
 from paddock.plans.laps import lap_position_changes
 
 
@@ -158,3 +158,23 @@ def test_position_changes_read_the_laps_once(spark, tmp_path):
     changes = lap_position_changes(spark, str(tmp_path))
     assert sorted(map(tuple, changes.collect())) == [(1, 7, 5, 3, 4), (1, 8, 0, 0, 0)]
     assert changes._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") == 1
+
+
+def test_lasting_runs_reach_over_chunks(spark):
+    rng = random.Random(4)
+    rows = [(g, lap) for g in range(4) for lap in sorted(rng.sample(range(60), 40))]
+    df = spark.createDataFrame(rows, "g INT, lap INT")
+    for least in (1, 3, 7):
+        got = sorted(map(tuple, lasting_runs(df, ["g"], "lap", least, chunk=4).collect()))
+        assert got == [(g, lap) for g, lap in rows if any(
+            all((g, lap - back + i) in rows for i in range(least)) for back in range(least))]
+
+
+def test_running_sums_share_one_move_of_the_laps(spark, tmp_path):
+    laps = spark.range(2000).selectExpr("id % 3 AS raceId", "id % 2 AS driverId", "CAST(id AS INT) AS lap", "1 AS milliseconds")
+    laps.write.parquet(f"{tmp_path}/laps")
+    moved = best_laps_in_chunks(spark.read.parquet(f"{tmp_path}/laps")).drop("_own")
+    summed = running_sum(moved, ["raceId", "driverId"], "lap", "milliseconds", "sum", following="next")
+    assert len(summed.collect()) == 2000
+    final = summed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final
